@@ -198,18 +198,22 @@ def strict_state(snapshots: DataFrame, features: list[Feature], price_step: str
 
 
 def family_features(master: DataFrame, family: str, features=None, price_step: str = "rounded",
-                    unit: str = series.DEFAULT_BLOCK_UNIT) -> DataFrame:
-    """Every dated master row with its family's features as known strictly before its date."""
+                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None) -> DataFrame:
+    """Every dated row with its family's features as known strictly before its date.
+
+    State is built from ``master``; features are attached to ``rows`` (default:
+    the master itself), which must carry the family's key columns and ``date``.
+    """
     fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
     k1, k2 = FAMILY_KEYS[family]
     snaps = entity_snapshots(master, (family,))
     state = strict_state(snaps, fs, price_step, unit)
-    m = with_rating_code(master).where(F.col("date").isNotNull())
+    target = master if rows is None else rows
+    m = (target if "rating_code" in target.columns else with_rating_code(target)).where(F.col("date").isNotNull())
     probes = m.select(F.col(k1).alias("key1"), F.col(k2).alias("key2"), "date")
     found = series.blocked_asof(state, probes, ["key1", "key2"], "date", [f.column for f in fs], unit=unit)
-    return (m.withColumnsRenamed({k1: "key1", k2: "key2"})
-            .join(found, ["key1", "key2", "date"], "left")
-            .withColumnsRenamed({"key1": k1, "key2": k2}))
+    found = found.withColumnsRenamed({"key1": k1, "key2": k2})
+    return m.join(found, [k1, k2, "date"], "left")
 
 
 def family_keys(master: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def latest_per_key(ser: DataFrame) -> DataFrame:
 
 
 def market_features(master: DataFrame, lookback_days: int | None = 365, features=None,
-                    unit: str = series.DEFAULT_BLOCK_UNIT) -> DataFrame:
+                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None) -> DataFrame:
     """Every dated master row with the market features at the latest series date before it.
 
     Series are built from rows within ``lookback_days`` of the master's latest date
@@ -112,13 +112,14 @@ def market_features(master: DataFrame, lookback_days: int | None = 365, features
     """
     base = master if lookback_days is None else slices.trailing_period(master, lookback_days)
     rollup = market_rollup(base)
-    out = master.where(F.col("date").isNotNull())
+    target = (master if rows is None else rows).where(F.col("date").isNotNull())
+    out = target
     for name in (features or MARKET_FEATURES):
         buyer, channel, level, n = MARKET_FEATURES[name]
         keys = list(LEVELS[level])
         ser = series_moving_averages(market_series(rollup, buyer, channel, level), level, n, unit)
         state = ser.select(*keys, "date", F.col("ma_pd").alias(name.lower()))
-        probes = out.select(*keys, "date")
+        probes = target.select(*keys, "date")
         found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
         out = out.join(found, keys + ["date"], "left")
     return out
