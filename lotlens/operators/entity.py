@@ -210,7 +210,10 @@ def family_features(master: DataFrame, family: str, features=None, price_step: s
     state = strict_state(snaps, fs, price_step, unit)
     target = master if rows is None else rows
     m = (target if "rating_code" in target.columns else with_rating_code(target)).where(F.col("date").isNotNull())
-    probes = m.select(F.col(k1).alias("key1"), F.col(k2).alias("key2"), "date")
+    # Probes come from the master itself, so attaching to a derived row set does not
+    # repeat that row set's plan inside the lookup.
+    probes = (with_rating_code(master).where(F.col("date").isNotNull())
+              .select(F.col(k1).alias("key1"), F.col(k2).alias("key2"), "date"))
     found = series.blocked_asof(state, probes, ["key1", "key2"], "date", [f.column for f in fs], unit=unit)
     found = found.withColumnsRenamed({"key1": k1, "key2": k2})
     return m.join(found, [k1, k2, "date"], "left")

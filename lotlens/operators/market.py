@@ -119,7 +119,7 @@ def market_features(master: DataFrame, lookback_days: int | None = 365, features
         keys = list(LEVELS[level])
         ser = series_moving_averages(market_series(rollup, buyer, channel, level), level, n, unit)
         state = ser.select(*keys, "date", F.col("ma_pd").alias(name.lower()))
-        probes = target.select(*keys, "date")
+        probes = master.where(F.col("date").isNotNull()).select(*keys, "date")
         found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
         out = out.join(found, keys + ["date"], "left")
     return out

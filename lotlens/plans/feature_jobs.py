@@ -9,7 +9,7 @@ from lotlens.functions import columns as C
 from lotlens.operators import entity as E
 from lotlens.operators import market as MK
 from lotlens.operators import series
-from lotlens.plans.inputs import master_frame
+from lotlens.plans.inputs import stored_master as master_frame
 
 ROW_ID = ["catalog_item_id", "purchase_flag", "competitor_id", "date"]
 

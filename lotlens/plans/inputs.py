@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import master as M
 from lotlens.sources.tables import read_table
+from lotlens.workspace import materialize
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,9 @@ def catalogue_inputs(spark: SparkSession, base_dir: str, lot_details: DataFrame
 def master_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """The purchase history built from the whole of the delivered tables (not stored)."""
     return M.build_master(catalogue_inputs(spark, base_dir))
+
+
+def stored_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase history built once per job and written to the checkpoint folder,
+    so later stages read it instead of re-planning and re-running the build."""
+    return materialize(master_frame(spark, base_dir))
