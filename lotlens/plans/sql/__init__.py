@@ -23,7 +23,7 @@ def _raw(name: str) -> str:
 def render(name: str) -> str:
     """The SQL of one query with its shared sub-queries spliced in."""
     text = _raw(name)
-    for _ in range(5):
+    for _ in range(20):
         found = re.findall(r"\{\{(\w+)\}\}", text)
         if not found:
             break
