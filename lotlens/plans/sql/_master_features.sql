@@ -1,8 +1,8 @@
 -- Every dated master row (numbered) with each entity feature at the latest snapshot strictly before it.
 WITH m AS (
-  SELECT row_number() OVER () AS rid, *,
+  SELECT *,
          CAST(CASE WHEN quality_variance = '+' THEN 1 WHEN quality_variance = '=' THEN 0 ELSE -1 END AS VARCHAR) AS rc
-  FROM {{master}} x WHERE date IS NOT NULL),
+  FROM {{numbered_master}} x WHERE date IS NOT NULL),
 f AS {{entity_features}},
 mf AS (
   SELECT m.rid, m.catalog_item_id, m.purchase_flag, m.competitor_id, m.date, f.name,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -21,6 +22,14 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if hasattr(v, "item") and not isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
+        v = v.item()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        v = float(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -33,8 +42,6 @@ def _norm(v, digits: int):
             return None
     except (TypeError, ValueError):
         pass
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
     return v
 
 
