@@ -233,3 +233,16 @@ def latest_state(state: DataFrame, keys: list[str], value_cols: list[str]) -> Da
     """Per key, each column's latest non-null value (an aggregate, so hot keys combine map-side)."""
     return state.groupBy(*keys).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in value_cols])
+
+
+def features_at_cutoff(history: DataFrame, family: str, features=None, price_step: str = "rounded",
+                       unit: str = series.DEFAULT_BLOCK_UNIT) -> DataFrame:
+    """Per family key (key1, key2): each feature as known after all of ``history``.
+
+    ``history`` holds the rows dated before the cutoff.  The state is built as for
+    training rows, and each key's latest value is found by an aggregate, so a hot
+    key is combined map-side rather than sorted in one task.
+    """
+    fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
+    state = strict_state(entity_snapshots(history, (family,)), fs, price_step, unit)
+    return latest_state(state, ["key1", "key2"], [f.column for f in fs])

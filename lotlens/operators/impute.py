@@ -21,8 +21,12 @@ BAND = 5.0
 
 def long_features(df: DataFrame, id_cols: list[str], features=IMPUTED_FEATURES,
                   extra: list[str] = ()) -> DataFrame:
-    """One row per input row and feature: (ids..., extra..., feature, value)."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+    """One row per input row and feature: (ids..., extra..., feature, value).
+
+    ``feature`` holds the feature's name as the models know it (upper case), the
+    columns are its lower-case form.
+    """
+    pairs = F.array(*[F.struct(F.lit(f.upper()).alias("feature"), F.col(f).cast("double").alias("value"))
                       for f in features])
     return df.select(*id_cols, *extra, F.inline(pairs))
 
@@ -115,7 +119,7 @@ def band_join(targets: DataFrame, profile: DataFrame, band: float = BAND,
                           & (F.col("price") <= F.col("target_price") + band))
     means = inside.groupBy("material_code", "target_price", "feature").agg(F.avg("mean_value").alias("band_mean"))
     all_pairs = (targets.select("material_code", "target_price").where(F.col("target_price").isNotNull())
-                 .distinct().withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features]))))
+                 .distinct().withColumn("feature", F.explode(F.array(*[F.lit(f.upper()) for f in features]))))
     return all_pairs.join(means, ["material_code", "target_price", "feature"], "left")
 
 

@@ -123,3 +123,16 @@ def market_features(master: DataFrame, lookback_days: int | None = 365, features
         found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
         out = out.join(found, keys + ["date"], "left")
     return out
+
+
+def market_features_at_cutoff(history: DataFrame, features=None,
+                              unit: str = series.DEFAULT_BLOCK_UNIT) -> dict[str, DataFrame]:
+    """Per market feature: its level keys and the value at each key's latest series point of ``history``."""
+    rollup = market_rollup(history)
+    out = {}
+    for name in (features or MARKET_FEATURES):
+        buyer, channel, level, n = MARKET_FEATURES[name]
+        keys = list(LEVELS[level])
+        ser = series_moving_averages(market_series(rollup, buyer, channel, level), level, n, unit)
+        out[name] = (ser.groupBy(*keys).agg(F.max_by(F.col("ma_pd"), F.col("date")).alias(name.lower())))
+    return out

@@ -125,3 +125,36 @@ def rank_offers(df: DataFrame, price_col: str, component_col: str = "material_co
         .where(F.col(component_col).isNotNull())
     out = dense_rank_within(p.withColumnRenamed(component_col, "_comp"), ["_comp", "_rc"], "_p", rank_col)
     return out.withColumnRenamed("_comp", component_col).drop("_rc")
+
+
+FEED_COLUMNS = ("catalog_item_id", "catalog_header_id", "buying_type_id", "model_prediction", "model_rank_cr",
+                "model_version", "prediction_date", "model_run_id")
+
+
+def feed_columns(ranked: DataFrame, stamp: str) -> DataFrame:
+    """The prediction feed: six result columns, the run stamp and the run id ``<stamp>_1``."""
+    ts = F.date_format(F.lit(stamp).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    return (ranked.withColumn("prediction_date", ts)
+            .withColumn("model_run_id", F.concat(ts, F.lit("_1")))
+            .withColumn("model_rank_cr", F.col("model_rank_cr").cast("int"))
+            .select(*FEED_COLUMNS))
+
+
+def write_feed(feed: DataFrame, path: str) -> None:
+    feed.write.mode("overwrite").parquet(path)
+
+
+def write_backup(feed: DataFrame, path: str, stamp: str) -> None:
+    """The full ranked output as CSV with a header, one folder per run date and channel."""
+    (feed.withColumn("channel", C.channel_of("buying_type_id"))
+     .withColumn("run_date", F.to_date(F.lit(stamp).cast("timestamp_ntz")))
+     .write.mode("overwrite").partitionBy("run_date", "channel").option("header", "true").csv(path))
+
+
+BACKUP_SCHEMA = ("catalog_item_id BIGINT, catalog_header_id BIGINT, buying_type_id BIGINT, model_prediction DOUBLE, "
+                 "model_rank_cr INT, model_version STRING, prediction_date STRING, model_run_id STRING, "
+                 "run_date DATE, channel STRING")
+
+
+def read_backup(spark, path: str) -> DataFrame:
+    return spark.read.option("header", "true").schema(BACKUP_SCHEMA).csv(path)

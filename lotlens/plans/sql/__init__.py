@@ -20,16 +20,25 @@ def _raw(name: str) -> str:
         return f.read()
 
 
+def _expand(text: str, subst: dict[str, str]) -> str:
+    def repl(m: re.Match) -> str:
+        part, _, source = m.group(1).partition("@")
+        inner = dict(subst)
+        if source:
+            inner["master"] = source
+        name = inner.pop(part, part)
+        return "(" + _expand(_raw("_" + name).strip().rstrip(";"), inner) + ")"
+
+    return re.sub(r"\{\{([\w@]+)\}\}", repl, text)
+
+
 def render(name: str) -> str:
-    """The SQL of one query with its shared sub-queries spliced in."""
-    text = _raw(name)
-    for _ in range(20):
-        found = re.findall(r"\{\{(\w+)\}\}", text)
-        if not found:
-            break
-        for part in set(found):
-            text = text.replace("{{" + part + "}}", "(" + _raw("_" + part).strip().rstrip(";") + ")")
-    return text.strip().rstrip(";")
+    """The SQL of one query with its shared sub-queries spliced in.
+
+    ``{{part}}`` splices ``_part.sql``; ``{{part@source}}`` splices it with every
+    use of the purchase history inside it (``{{master}}``) read from ``_source.sql``.
+    """
+    return _expand(_raw(name), {}).strip().rstrip(";")
 
 
 def oracle_queries() -> dict[str, str]:

@@ -174,9 +174,9 @@ def feature_rows(master: DataFrame, clusters: DataFrame, grade_codes: DataFrame,
         hist = I.long_features(_history_window(rows, split_date), ROW_ID, extra=["purchased_price_detail"])
         bl = I.long_features(batch, ROW_ID, extra=["purchased_price_detail"])
         fills = F.broadcast(I.binned_fill_values(hist, bl).groupBy().pivot(
-            "feature", list(I.IMPUTED_FEATURES)).agg(F.first("fill")).withColumn("_one", F.lit(1)))
+            "feature", [f.upper() for f in I.IMPUTED_FEATURES]).agg(F.first("fill")).withColumn("_one", F.lit(1)))
         batch = batch.withColumn("_one", F.lit(1)).join(fills.select(
-            "_one", *[F.col(f).alias(f"_fill_{f}") for f in I.IMPUTED_FEATURES]), "_one", "left")
+            "_one", *[F.col(f.upper()).alias(f"_fill_{f}") for f in I.IMPUTED_FEATURES]), "_one", "left")
         for f in I.IMPUTED_FEATURES:
             batch = batch.withColumn(f, F.coalesce(F.col(f), F.col(f"_fill_{f}"))).drop(f"_fill_{f}")
         batch = batch.drop("_one")
