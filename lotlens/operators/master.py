@@ -306,3 +306,30 @@ def append_history(history: DataFrame, batch: DataFrame, replace: bool = True) -
     if replace:
         history = history.join(batch.select("catalog_item_id").distinct(), "catalog_item_id", "left_anti")
     return history.unionByName(batch, allowMissingColumns=True)
+
+
+def match_keys(lots: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every lot's agent-match key: agent lots by lot number and offer date, priced
+    auction lots by e-auction number and sale date (a lot may hold both)."""
+    lh = _lot_headers(lots, headers)
+
+    def side(cond, number: str, date: str) -> DataFrame:
+        return (lh.where(cond & F.col(number).isNotNull())
+                .select("catalog_item_id", F.col(number).alias("lot_key"), "buying_center_id",
+                        C.iso_week(date).alias("iso_week"), C.iso_year(date).alias("iso_year"),
+                        "garden_id", "final_component_id", "grade_id"))
+
+    agents = side(F.col("buying_channel_id") == AGENT_CHANNEL, "lot_number", "offer_date")
+    auctions = side((F.col("buying_type_id") == 1) & (F.col("purchased_price") > 0), "e_auction_lot_num", "sale_date")
+    return agents.unionByName(auctions)
+
+
+def lots_to_rebuild(all_lots: DataFrame, batch_lots: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lots whose master rows a batch can change: its own lots and every stored lot
+    sharing an agent-match key with one of them (a new lot can create or break a match)."""
+    batch_keys = match_keys(batch_lots, headers).drop("catalog_item_id").distinct()
+    stored_keys = match_keys(all_lots, headers)
+    cond = on_keys(stored_keys, batch_keys, _MATCH_KEY, _NULL_SAFE)
+    linked = stored_keys.join(batch_keys, cond, "left_semi").select("catalog_item_id")
+    ids = linked.unionByName(batch_lots.select("catalog_item_id")).distinct()
+    return all_lots.join(ids, "catalog_item_id", "left_semi")

@@ -148,7 +148,8 @@ def write_backup(feed: DataFrame, path: str, stamp: str) -> None:
     """The full ranked output as CSV with a header, one folder per run date and channel."""
     (feed.withColumn("channel", C.channel_of("buying_type_id"))
      .withColumn("run_date", F.to_date(F.lit(stamp).cast("timestamp_ntz")))
-     .write.mode("overwrite").partitionBy("run_date", "channel").option("header", "true").csv(path))
+     .write.mode("overwrite").partitionBy("run_date", "channel").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 BACKUP_SCHEMA = ("catalog_item_id BIGINT, catalog_header_id BIGINT, buying_type_id BIGINT, model_prediction DOUBLE, "

@@ -182,3 +182,15 @@ def scan_history_before(spark: SparkSession, base_dir: str, run_date: str = DEFA
     from lotlens.sources.history import scan_history_before as scan
     return scan(spark, path, run_date).select("catalog_item_id", "purchase_flag", "competitor_id", "date",
                                               "purchased_price_detail")
+
+
+def append_history(spark: SparkSession, base_dir: str, split_date: str = DEFAULT_SPLIT_DATE,
+                   replace: bool = True) -> DataFrame:
+    """Master rows before the split date (without value and year) with the later batch appended by name."""
+    m = master_frame(spark, base_dir)
+    split = F.lit(split_date).cast("timestamp_ntz")
+    hist = m.where(F.col("date") < split).drop("purchases_value", "year")
+    batch = m.where((F.col("date") >= split) | F.col("date").isNull())
+    batch = batch.select(*reversed(batch.columns))
+    out = M.append_history(hist, batch, replace=replace)
+    return out.select("catalog_item_id", "purchase_flag", "competitor_id", "date", "purchases_value", "year")
