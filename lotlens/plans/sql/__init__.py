@@ -41,6 +41,11 @@ def render(name: str) -> str:
     return _expand(_raw(name), {}).strip().rstrip(";")
 
 
+def render_text(text: str) -> str:
+    """Reference SQL given as text, with the shared sub-queries spliced in."""
+    return _expand(text, {}).strip().rstrip(";")
+
+
 def oracle_queries() -> dict[str, str]:
     """Every query with reference SQL, by name."""
     names = sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and not f.startswith("_"))

@@ -90,3 +90,27 @@ def scan_dimension(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     if fmt == "csv":
         reader = reader.option("header", "true")
     return nan_to_null(reader.format(fmt).load(path))
+
+
+def normalize_types(df: DataFrame, schema: T.StructType, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Cast a delivered table's columns to the declared ``schema`` by name.
+
+    Decimal and numeric text become doubles (NaN as null), text dates are parsed
+    with ``timestamp_format``; a value that does not parse becomes null.  Columns
+    not in the schema are kept as they are.
+    """
+    declared = {f.name: f.dataType for f in schema.fields}
+    cols = []
+    for f in df.schema.fields:
+        want = declared.get(f.name)
+        c = F.col(f.name)
+        if want is None or f.dataType == want:
+            cols.append(c)
+        elif isinstance(want, T.TimestampNTZType) and isinstance(f.dataType, T.StringType):
+            cols.append(F.try_to_timestamp(c, F.lit(timestamp_format)).cast(want).alias(f.name))
+        elif isinstance(want, (T.DoubleType, T.FloatType)):
+            d = F.try_cast(c, "double") if isinstance(f.dataType, T.StringType) else c.cast("double")
+            cols.append(F.nanvl(d, F.lit(None).cast("double")).alias(f.name))
+        else:
+            cols.append(F.try_cast(c, want.simpleString()).alias(f.name))
+    return df.select(*cols)
