@@ -194,3 +194,14 @@ def append_history(spark: SparkSession, base_dir: str, split_date: str = DEFAULT
     batch = batch.select(*reversed(batch.columns))
     out = M.append_history(hist, batch, replace=replace)
     return out.select("catalog_item_id", "purchase_flag", "competitor_id", "date", "purchases_value", "year")
+
+
+def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master rows taken in arrival order (calendar day of the lot's updated_at) that
+    arrive at or before the high-water mark of earlier days, or without a date."""
+    from lotlens.streaming.late_rows import LateRowMonitor
+    lots = _lots(spark, base_dir).select("catalog_item_id", F.to_date("updated_at").alias("arrival_day")).distinct()
+    rows = master_frame(spark, base_dir).join(lots, "catalog_item_id", "left")
+    monitor = LateRowMonitor(spark, work_dir(spark, "late_rows"))
+    monitor.process(rows, "arrival_day", 0, ["catalog_item_id", "purchase_flag", "competitor_id", "date"])
+    return monitor.side_table()
