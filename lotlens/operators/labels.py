@@ -16,12 +16,16 @@ NO_CLUSTER = "No Cluster Mapping"
 def price_ceiling(master: DataFrame, batch_start: DataFrame) -> DataFrame:
     """Per component: highest own price in the year before the batch's first date, plus a margin.
 
-    ``batch_start`` is a one-row frame with column ``first_date``.
+    ``batch_start`` is a one-row frame with column ``first_date``; that date is read
+    first, so the prior-year filter is a range on literals that reaches the scan.
     """
     d = F.col("date")
-    lower = F.col("first_date") - F.make_dt_interval(F.lit(CEILING_LOOKBACK_DAYS))
-    prior = (master.where(F.col("purchase_flag") == "T")
-             .join(F.broadcast(batch_start), (d >= lower) & (d < F.col("first_date")), "inner"))
+    first_date = batch_start.first()["first_date"]
+    if first_date is None:
+        return master.where(F.lit(False)).select("full_component_code", F.lit(None).cast("double").alias("ceiling"))
+    first = F.lit(first_date).cast("timestamp_ntz")
+    lower = first - F.make_dt_interval(F.lit(CEILING_LOOKBACK_DAYS))
+    prior = master.where((F.col("purchase_flag") == "T") & (d >= lower) & (d < first))
     return (prior.where(F.col("purchased_price_detail").isNotNull() & F.col("full_component_code").isNotNull())
             .groupBy("full_component_code")
             .agg((F.max("purchased_price_detail") + F.lit(CEILING_MARGIN)).alias("ceiling")))

@@ -8,31 +8,32 @@ from pyspark.sql import functions as F
 from lotlens.functions import columns as C
 
 
-def _one_row(df: DataFrame, name: str, agg) -> DataFrame:
-    """A one-row aggregate, broadcast so the filter that uses it stays a map-side join."""
-    return F.broadcast(df.agg(agg.alias(name)))
-
-
 def trailing_period(df: DataFrame, days: int = 365, anchor: str | None = None, inclusive: bool = True,
                     date_col: str = "date") -> DataFrame:
-    """Rows dated within ``days`` before an anchor (default: the latest date), anchor included."""
+    """Rows dated within ``days`` before an anchor (default: the latest date), anchor included.
+
+    A default anchor is found first by one aggregate, so the filter is a plain range
+    on literals that reaches the Parquet scan.
+    """
     d = F.col(date_col)
-    if anchor is not None:
+    if anchor is None:
+        latest = df.agg(F.max(date_col).alias("_anchor")).first()["_anchor"]
+        if latest is None:
+            return df.where(F.lit(False))
+        a = F.lit(latest).cast("timestamp_ntz")
+    else:
         a = F.lit(anchor).cast("timestamp_ntz")
-        lower = a - F.make_dt_interval(F.lit(days))
-        return df.where(((d >= lower) if inclusive else (d > lower)) & (d <= a))
-    bound = _one_row(df, "_anchor", F.max(date_col))
-    lower = F.col("_anchor") - F.make_dt_interval(F.lit(days))
-    cond = ((d >= lower) if inclusive else (d > lower)) & (d <= F.col("_anchor"))
-    return df.join(bound, cond, "inner").drop("_anchor")
+    lower = a - F.make_dt_interval(F.lit(days))
+    return df.where(((d >= lower) if inclusive else (d > lower)) & (d <= a))
 
 
 def after_high_water(source: DataFrame, target: DataFrame, date_col: str = "date") -> DataFrame:
     """Source rows newer than the target's latest date; all dated rows when the target is empty."""
-    hw = _one_row(target, "_hw", F.max(date_col))
+    hw = target.agg(F.max(date_col).alias("_hw")).first()["_hw"]
     d = F.col(date_col)
-    cond = d.isNotNull() & (F.col("_hw").isNull() | (d > F.col("_hw")))
-    return source.join(hw, cond, "inner").drop("_hw")
+    if hw is None:
+        return source.where(d.isNotNull())
+    return source.where(d > F.lit(hw).cast("timestamp_ntz"))
 
 
 def market_slice(df: DataFrame, buyer: str = "T", channel: str = "U", centre: str = "A",

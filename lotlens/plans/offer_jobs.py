@@ -20,7 +20,7 @@ from lotlens.operators import offers as OF
 from lotlens.plans import training_jobs as TJ
 from lotlens.plans.inputs import stored_master, table
 from lotlens.sources import history as H
-from lotlens.workspace import work_dir
+from lotlens.workspace import materialize, work_dir
 
 RUN_DATE = "2024-07-01"
 RUN_STAMP = "2024-07-01 06:00:00"
@@ -125,7 +125,7 @@ def cold_start_targets(spark: SparkSession, base_dir: str, run_date: str = RUN_D
     last = (E.features_at_cutoff(hist, "GC", ["A_A_G_C_AP_MA1"])
             .select(F.col("key1").alias("garden_name"), F.col("key2").alias("full_component_code"),
                     F.col("a_a_g_c_ap_ma1").alias("last_ap")))
-    return I.cold_start_estimate(hist, valid_offers(spark, base_dir), last)
+    return materialize(I.cold_start_estimate(hist, valid_offers(spark, base_dir), last), "targets")
 
 
 def impute_cold_start(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -156,8 +156,8 @@ def imputed_offer_features(spark: SparkSession, base_dir: str, run_date: str = R
     """Valid offers with all 19 features at the run date, the nine GC and BC ones filled."""
     hist = history(spark, base_dir, run_date)
     offers = cold_start_targets(spark, base_dir, run_date)
-    offers = offer_market_features(offer_entity_features(offers, hist), hist)
-    profile = _profile(spark, base_dir, run_date)
+    offers = materialize(offer_market_features(offer_entity_features(offers, hist), hist), "offer_features")
+    profile = materialize(_profile(spark, base_dir, run_date), "price_points")
     band = I.band_join(offers, profile)
     comp = I.component_means(profile)
     lng = I.long_features(offers, ["catalog_item_id", "material_code", "target_price"])
@@ -171,8 +171,9 @@ def imputed_offer_features(spark: SparkSession, base_dir: str, run_date: str = R
 def impute_price_band(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     hist = history(spark, base_dir, run_date)
     offers = cold_start_targets(spark, base_dir, run_date)
-    offers = offer_market_features(offer_entity_features(offers, hist, E.GC_FEATURES), hist)
-    profile = _profile(spark, base_dir, run_date)
+    offers = materialize(offer_market_features(offer_entity_features(offers, hist, E.GC_FEATURES), hist),
+                         "offer_features")
+    profile = materialize(_profile(spark, base_dir, run_date), "price_points")
     lng = I.long_features(offers, ["catalog_item_id", "material_code", "target_price"])
     filled = I.impute_price_band(lng, I.band_join(offers, profile), I.component_means(profile))
     return filled.select("catalog_item_id", "feature", "filled")

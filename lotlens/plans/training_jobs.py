@@ -17,7 +17,7 @@ from lotlens.operators import offers as OF
 from lotlens.operators.ordering import global_sequence
 from lotlens.plans.inputs import master_frame, stored_master, table
 from lotlens.sources import store
-from lotlens.workspace import work_dir
+from lotlens.workspace import materialize, work_dir
 
 ROW_ID = ["catalog_item_id", "purchase_flag", "competitor_id"]
 SPLIT_DATE = "2024-01-01"
@@ -39,11 +39,12 @@ def assemble(master: DataFrame, lookback_days: int | None = 365) -> DataFrame:
 
 
 def assembled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assemble(stored_master(spark, base_dir))
+    """Every dated master row with its 19 features, stored once per job for the stages that read it twice."""
+    return materialize(assemble(stored_master(spark, base_dir)), "assembled")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assembled(spark, base_dir).select(*ROW_ID, "date", *ALL_FEATURES)
+    return assemble(stored_master(spark, base_dir)).select(*ROW_ID, "date", *ALL_FEATURES)
 
 
 def _history_window(df: DataFrame, split_date: str, days: int = HISTORY_DAYS) -> DataFrame:
@@ -167,7 +168,7 @@ FEATURE_TABLE_COLUMNS = [
 def feature_rows(master: DataFrame, clusters: DataFrame, grade_codes: DataFrame, segments: DataFrame,
                  split_date: str, impute: bool = True) -> DataFrame:
     """Feature-table rows of the batch dated on or after ``split_date``, imputed and labelled."""
-    rows = assemble(master)
+    rows = materialize(assemble(master), "assembled")
     split = F.lit(split_date).cast("timestamp_ntz")
     batch = rows.where(F.col("date") >= split)
     if impute:

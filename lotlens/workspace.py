@@ -1,6 +1,6 @@
 """Where jobs keep durable intermediate data.
 
-Jobs that write tables, checkpoints or stream state put them under the folder the
+Jobs that write tables, intermediate stages or stream state put them under the folder the
 cluster names in ``spark.checkpoint.dir``: a shared, fault-tolerant location that
 every executor can reach.  Only when the session names none (a local test run) do
 we create a private folder, and then only in local mode.
@@ -39,7 +39,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Reading the table back gives later stages column pruning and filter pushdown,
+    and a lost executor costs a re-read of the table, not a recomputation of its plan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
