@@ -103,10 +103,53 @@ def latest_per_key(ser: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("points")))
 
 
+_LEVEL_OF = {("B", "C"): "centre_component", ("A", "C"): "component", ("B", "A"): "centre", ("A", "A"): "total"}
+_MEASURES = {"AP": "ap", "PD": "pd", "PQ": "pq", "PV": "pv", "IW": "iw", "NL": "nl"}
+
+
+def parse_market_feature(name: str) -> tuple[str, str, str, str, str, int]:
+    """``<buyer>_<channel>_<B|A>_<C|A>_<measure>_<MAn|SWn>`` -> (buyer, channel, level, measure, kind, n).
+
+    ``B``/``C`` key the series by centre/component, ``A`` aggregates over them; MAn is the
+    lenient mean of the last n points, SWn the mean over the same ISO week n years back.
+    """
+    b, c, k1, k2, measure, window = name.upper().split("_")
+    kind, n = window[:2], int(window[2:])
+    if kind not in ("MA", "SW") or measure not in _MEASURES:
+        raise ValueError(f"unsupported market feature {name}")
+    return b, c, _LEVEL_OF[(k1, k2)], _MEASURES[measure], kind, n
+
+
+def _feature_state(rollup: DataFrame, name: str, unit: str) -> tuple[list[str], DataFrame, str]:
+    buyer, channel, level, measure, kind, n = parse_market_feature(name)
+    keys = list(LEVELS[level])
+    ser = market_series(rollup, buyer, channel, level)
+    col = name.lower()
+    if kind == "MA":
+        def change(w: Window):
+            return [(F.col("ap") - F.lag("ap", 1).over(w)).alias("pd")]
+
+        def mean(w: Window):
+            return [series.lenient_mean(measure, w, n).alias(col)]
+
+        state = series.halo_window(ser, keys, "date", ["ap", "pq", "pv", "iw", "nl"], max(n, 1), change, mean,
+                                   unit=unit)
+        return keys, state.select(*keys, "date", col), "asof"
+    if measure == "pd":
+        ser = series.halo_window(ser, keys, "date", ["ap"], 1,
+                                 lambda w: [(F.col("ap") - F.lag("ap", 1).over(w)).alias("pd")], unit=unit)
+    weeks = (ser.groupBy(*keys, C.iso_year("date").alias("_iso_year"), C.iso_week("date").alias("_week"))
+             .agg(F.avg(measure).alias(col))
+             .withColumn("_iso_year", F.col("_iso_year") + n))
+    return keys, weeks, "week"
+
+
 def market_features(master: DataFrame, lookback_days: int | None = 365, features=None,
                     unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None) -> DataFrame:
-    """Every dated master row with the market features at the latest series date before it.
+    """Every dated master row with the named market features as known before its sale.
 
+    MAn features take the series value at the latest series date strictly before the
+    row's date; SWn features the mean over the row's ISO week n years earlier.
     Series are built from rows within ``lookback_days`` of the master's latest date
     (all rows when ``None``); every dated row still receives features.
     """
@@ -115,24 +158,25 @@ def market_features(master: DataFrame, lookback_days: int | None = 365, features
     target = (master if rows is None else rows).where(F.col("date").isNotNull())
     out = target
     for name in (features or MARKET_FEATURES):
-        buyer, channel, level, n = MARKET_FEATURES[name]
-        keys = list(LEVELS[level])
-        ser = series_moving_averages(market_series(rollup, buyer, channel, level), level, n, unit)
-        state = ser.select(*keys, "date", F.col("ma_pd").alias(name.lower()))
-        probes = master.where(F.col("date").isNotNull()).select(*keys, "date")
-        found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
-        out = out.join(found, keys + ["date"], "left")
+        keys, state, how = _feature_state(rollup, name, unit)
+        if how == "asof":
+            probes = master.where(F.col("date").isNotNull()).select(*keys, "date")
+            found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
+            out = out.join(found, keys + ["date"], "left")
+        else:
+            wk = out.withColumn("_iso_year", C.iso_year("date")).withColumn("_week", C.iso_week("date"))
+            out = wk.join(state, keys + ["_iso_year", "_week"], "left").drop("_iso_year", "_week")
     return out
 
 
 def market_features_at_cutoff(history: DataFrame, features=None,
                               unit: str = series.DEFAULT_BLOCK_UNIT) -> dict[str, DataFrame]:
-    """Per market feature: its level keys and the value at each key's latest series point of ``history``."""
+    """Per moving-mean market feature: its level keys and the value at each key's latest series point."""
     rollup = market_rollup(history)
     out = {}
     for name in (features or MARKET_FEATURES):
-        buyer, channel, level, n = MARKET_FEATURES[name]
-        keys = list(LEVELS[level])
-        ser = series_moving_averages(market_series(rollup, buyer, channel, level), level, n, unit)
-        out[name] = (ser.groupBy(*keys).agg(F.max_by(F.col("ma_pd"), F.col("date")).alias(name.lower())))
+        keys, state, how = _feature_state(rollup, name, unit)
+        if how != "asof":
+            raise ValueError(f"{name} is not a moving-mean feature")
+        out[name] = state.groupBy(*keys).agg(F.max_by(F.col(name.lower()), F.col("date")).alias(name.lower()))
     return out

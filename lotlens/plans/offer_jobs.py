@@ -145,7 +145,7 @@ def offer_market_features(offers: DataFrame, hist: DataFrame) -> DataFrame:
     """Offers with the market features at the latest series point of all history."""
     out = offers
     for name, state in MK.market_features_at_cutoff(hist).items():
-        level = MK.LEVELS[MK.MARKET_FEATURES[name][2]]
+        level = MK.LEVELS[MK.parse_market_feature(name)[2]]
         rename = {"buying_center_code": "buying_center", "full_component_code": "material_code"}
         out = out.join(state.withColumnsRenamed({k: rename[k] for k in level}), [rename[k] for k in level], "left")
     return out

@@ -180,3 +180,34 @@ def test_approximate_percentiles_within_rank_tolerance(spark):
         exact_rank = q * (n - 1)
         lo, hi = s[max(0, int(exact_rank) - tol)], s[min(n - 1, int(exact_rank) + 1 + tol)]
         assert lo <= p <= hi
+
+
+MASTER_SCHEMA = ("date timestamp_ntz, week_num int, year int, purchase_flag string, channel string, "
+                 "buying_center_code string, full_component_code string, invoice_wt double, "
+                 "purchased_quantity_detail double, purchases_value double, purchased_price_detail double")
+
+
+def test_any_market_feature_name(spark):
+    # Two centres, one component, prices on a weekly grid over three years; brute force in Python.
+    from lotlens.operators import market as MK
+    rows = []
+    for i in range(150):
+        d = dt.datetime(2021, 1, 4, 10) + dt.timedelta(days=7 * i)
+        for centre, p in (("K", 100.0 + (i * 13) % 40), ("S", 90.0 + (i * 7) % 30)):
+            rows.append((d, int(d.isocalendar()[1]), d.year, "T", "Auction", centre, "c", 10.0, 2.0, 2.0 * p, p))
+    master = spark.createDataFrame(rows, MASTER_SCHEMA)
+    names = ["A_A_A_C_NL_MA2", "A_U_A_C_AP_SW1", "T_U_B_C_PQ_MA3"]
+    got = MK.market_features(master, None, names).where(F.col("buying_center_code") == "K").orderBy("date").collect()
+    by_date = {}
+    for d, *_rest in rows:
+        by_date.setdefault(d, []).append(_rest[-1])
+    dates = sorted(by_date)
+    ap = {d: sum(v) / len(v) for d, v in by_date.items()}
+    for r in got:
+        earlier = [d for d in dates if d < r.date]
+        assert r.a_a_a_c_nl_ma2 == (None if not earlier else 2.0)
+        assert r.t_u_b_c_pq_ma3 == (None if not earlier else 2.0)
+        y, w = r.date.isocalendar()[0], r.date.isocalendar()[1]
+        back = [ap[d] for d in dates if d.isocalendar()[0] == y - 1 and d.isocalendar()[1] == w]
+        want = sum(back) / len(back) if back else None
+        assert (r.a_u_a_c_ap_sw1 is None and want is None) or r.a_u_a_c_ap_sw1 == pytest.approx(want)
