@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import columns as C
 from lotlens.operators.joins import on_keys, small
+from lotlens.workspace import materialize
 
 # Our own buyer ids, as they appear among competitor purchases.
 OWN_BUYER_IDS = (70001, 70002, 70003)
@@ -259,7 +260,9 @@ class MasterParts:
 
 
 def build_master_parts(src: CatalogueInputs, own_ids=OWN_BUYER_IDS) -> MasterParts:
-    lots = dedupe_rows(src.lot_details)
+    # The catalogue is the widest table and is read by four branches below; it is
+    # de-duplicated (one shuffle) and stored once, and each branch reads only its columns.
+    lots = materialize(dedupe_rows(src.lot_details), "lots")
     matches = match_agent_lots(lots, src.headers)
     competitors = drop_agent_purchases(drop_own_buyer_ids(src.rival_purchases, own_ids), src.rivals, matches)
     attrs = lot_attributes(src, lots, matches)
