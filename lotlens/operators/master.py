@@ -259,10 +259,17 @@ class MasterParts:
     master: DataFrame
 
 
-def build_master_parts(src: CatalogueInputs, own_ids=OWN_BUYER_IDS) -> MasterParts:
-    # The catalogue is the widest table and is read by four branches below; it is
-    # de-duplicated (one shuffle) and stored once, and each branch reads only its columns.
-    lots = materialize(dedupe_rows(src.lot_details), "lots")
+def build_master_parts(src: CatalogueInputs, own_ids=OWN_BUYER_IDS, store_lots: bool = True) -> MasterParts:
+    """All stages of one master build.
+
+    The catalogue is the widest table and is read by four branches; with
+    ``store_lots`` it is de-duplicated (one shuffle) and stored once, and each branch
+    reads only its columns.  Callers whose lots are already a stored, distinct
+    table pass ``store_lots=False``.
+    """
+    lots = dedupe_rows(src.lot_details)
+    if store_lots:
+        lots = materialize(lots, "lots")
     matches = match_agent_lots(lots, src.headers)
     competitors = drop_agent_purchases(drop_own_buyer_ids(src.rival_purchases, own_ids), src.rivals, matches)
     attrs = lot_attributes(src, lots, matches)
@@ -272,9 +279,9 @@ def build_master_parts(src: CatalogueInputs, own_ids=OWN_BUYER_IDS) -> MasterPar
     return MasterParts(lots, matches, competitors, attrs, enriched, segmented, master)
 
 
-def build_master(src: CatalogueInputs, own_ids=OWN_BUYER_IDS) -> DataFrame:
+def build_master(src: CatalogueInputs, own_ids=OWN_BUYER_IDS, store_lots: bool = True) -> DataFrame:
     """Catalogue deltas + dimensions -> purchase history rows (not yet written)."""
-    return build_master_parts(src, own_ids).master
+    return build_master_parts(src, own_ids, store_lots).master
 
 
 def load_audit(src: CatalogueInputs, parts: MasterParts) -> DataFrame:
