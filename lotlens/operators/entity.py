@@ -198,11 +198,14 @@ def strict_state(snapshots: DataFrame, features: list[Feature], price_step: str
 
 
 def family_features(master: DataFrame, family: str, features=None, price_step: str = "rounded",
-                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None) -> DataFrame:
+                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None,
+                    probes: DataFrame | None = None) -> DataFrame:
     """Every dated row with its family's features as known strictly before its date.
 
     State is built from ``master``; features are attached to ``rows`` (default:
     the master itself), which must carry the family's key columns and ``date``.
+    ``probes`` (default: the master) are the rows whose (key, date) pairs are looked
+    up; pass a cheap superset of ``rows`` when only some rows need features.
     """
     fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
     k1, k2 = FAMILY_KEYS[family]
@@ -212,7 +215,8 @@ def family_features(master: DataFrame, family: str, features=None, price_step: s
     m = (target if "rating_code" in target.columns else with_rating_code(target)).where(F.col("date").isNotNull())
     # Probes come from the master itself, so attaching to a derived row set does not
     # repeat that row set's plan inside the lookup.
-    probes = (with_rating_code(master).where(F.col("date").isNotNull())
+    source = master if probes is None else probes
+    probes = (with_rating_code(source).where(F.col("date").isNotNull())
               .select(F.col(k1).alias("key1"), F.col(k2).alias("key2"), "date"))
     found = series.blocked_asof(state, probes, ["key1", "key2"], "date", [f.column for f in fs], unit=unit)
     found = found.withColumnsRenamed({"key1": k1, "key2": k2})
@@ -239,10 +243,23 @@ def features_at_cutoff(history: DataFrame, family: str, features=None, price_ste
                        unit: str = series.DEFAULT_BLOCK_UNIT) -> DataFrame:
     """Per family key (key1, key2): each feature as known after all of ``history``.
 
-    ``history`` holds the rows dated before the cutoff.  The state is built as for
-    training rows, and each key's latest value is found by an aggregate, so a hot
-    key is combined map-side rather than sorted in one task.
+    ``history`` holds the rows dated before the cutoff.  A strict mean of the last n
+    values needs only each series' last n snapshots (n + 1 for price steps), so the
+    state is built over those tails alone, and each key's latest value is found by
+    an aggregate.
     """
     fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
-    state = strict_state(entity_snapshots(history, (family,)), fs, price_step, unit)
+    snaps = entity_snapshots(history, (family,))
+    tails = []
+    priced = [f for f in fs if f.measure in ("AP", "PD")]
+    if priced and price_step == "rounded":
+        k = max(f.n + (1 if f.measure == "PD" else 0) for f in priced)
+        tails.append(series.last_rows(snaps.where(F.col("ap").isNotNull()), _SERIES_KEYS, "date", k, unit))
+    elif priced:
+        tails.append(snaps.where(F.col("ap").isNotNull()))
+    others = [f for f in fs if f.measure in ("PQ", "IW")]
+    if others:
+        tails.append(series.last_rows(snaps, _SERIES_KEYS, "date", max(f.n for f in others), unit))
+    tail = tails[0] if len(tails) == 1 else tails[0].unionByName(tails[1]).distinct()
+    state = strict_state(tail, fs, price_step, unit)
     return latest_state(state, ["key1", "key2"], [f.column for f in fs])

@@ -145,7 +145,8 @@ def _feature_state(rollup: DataFrame, name: str, unit: str) -> tuple[list[str],
 
 
 def market_features(master: DataFrame, lookback_days: int | None = 365, features=None,
-                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None) -> DataFrame:
+                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None,
+                    probes: DataFrame | None = None) -> DataFrame:
     """Every dated master row with the named market features as known before its sale.
 
     MAn features take the series value at the latest series date strictly before the
@@ -160,8 +161,8 @@ def market_features(master: DataFrame, lookback_days: int | None = 365, features
     for name in (features or MARKET_FEATURES):
         keys, state, how = _feature_state(rollup, name, unit)
         if how == "asof":
-            probes = master.where(F.col("date").isNotNull()).select(*keys, "date")
-            found = series.blocked_asof(state, probes, keys, "date", [name.lower()], latest_row=True, unit=unit)
+            lookups = (master if probes is None else probes).where(F.col("date").isNotNull()).select(*keys, "date")
+            found = series.blocked_asof(state, lookups, keys, "date", [name.lower()], latest_row=True, unit=unit)
             out = out.join(found, keys + ["date"], "left")
         else:
             wk = out.withColumn("_iso_year", C.iso_year("date")).withColumn("_week", C.iso_week("date"))

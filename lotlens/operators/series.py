@@ -124,3 +124,20 @@ def strict_mean(x: str, w: Window, n: int) -> Column:
 def lenient_mean(x: str, w: Window, n: int) -> Column:
     """Mean of the non-null ``x`` among the current and up to ``n - 1`` earlier rows."""
     return F.avg(F.col(x)).over(w.rowsBetween(-(n - 1), 0))
+
+
+def last_rows(df: DataFrame, keys: Sequence[str], date_col: str, k: int,
+              unit: str = DEFAULT_BLOCK_UNIT) -> DataFrame:
+    """The ``k`` latest rows of each key (``(keys, date_col)`` unique).
+
+    Two bounded steps: the ``k`` latest rows of each key and calendar block, then the
+    ``k`` latest among those per key, so a hot key is ranked block by block and
+    its final ranking sees at most ``k`` rows per block.
+    """
+    keys = list(keys)
+    newest = F.col(date_col).desc()
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(newest)
+    per_block = (df.withColumn(BLOCK, block_of(date_col, unit))
+                 .withColumn("_rn", F.row_number().over(in_block)).where(F.col("_rn") <= k).drop("_rn", BLOCK))
+    in_key = Window.partitionBy(*keys).orderBy(newest)
+    return per_block.withColumn("_rn", F.row_number().over(in_key)).where(F.col("_rn") <= k).drop("_rn")

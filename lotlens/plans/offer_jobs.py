@@ -133,7 +133,7 @@ def impute_cold_start(spark: SparkSession, base_dir: str, run_date: str = RUN_DA
 
 
 def _profile(spark: SparkSession, base_dir: str, run_date: str) -> DataFrame:
-    return TJ._price_points(TJ.assembled(spark, base_dir), run_date)
+    return TJ.price_points(stored_master(spark, base_dir), run_date)
 
 
 def band_join(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:

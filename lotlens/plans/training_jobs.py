@@ -25,16 +25,19 @@ HISTORY_DAYS = 90
 ALL_FEATURES = tuple(f.lower() for f in (*MK.MARKET_FEATURES, *E.GC_FEATURES, *E.GE_FEATURES, *E.CR_FEATURES))
 
 
-def assemble(master: DataFrame, lookback_days: int | None = 365) -> DataFrame:
-    """Every dated master row with its 19 features: market, GC, GE and CR.
+def assemble(master: DataFrame, lookback_days: int | None = 365, families=("GC", "GE", "CR"),
+             rows: DataFrame | None = None) -> DataFrame:
+    """Dated master rows (default: all) with their market features and the families' features.
 
     Each family's state is built from ``master`` and attached by a many-to-one
-    join on (family key, date), so the row count never changes.
+    join on (family key, date), so the row count never changes.  When ``rows`` is
+    a subset, only its (key, date) pairs are looked up.
     """
-    rows = E.with_rating_code(master).where(F.col("date").isNotNull())
-    out = MK.market_features(master, lookback_days, rows=rows)
-    for family in ("GC", "GE", "CR"):
-        out = E.family_features(master, family, rows=out)
+    probes = None if rows is None else rows
+    rows = E.with_rating_code(master if rows is None else rows).where(F.col("date").isNotNull())
+    out = MK.market_features(master, lookback_days, rows=rows, probes=probes)
+    for family in families:
+        out = E.family_features(master, family, rows=out, probes=probes)
     return out
 
 
@@ -133,14 +136,19 @@ def order_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_point_profile(spark: SparkSession, base_dir: str, run_date: str = "2024-07-01") -> DataFrame:
-    rows = assembled(spark, base_dir)
-    return _price_points(rows, run_date)
+    return price_points(stored_master(spark, base_dir), run_date)
+
 
+def price_points(master: DataFrame, run_date: str) -> DataFrame:
+    """Mean of each imputed feature per component and exact price over the 90 days before ``run_date``.
 
-def _price_points(rows: DataFrame, run_date: str) -> DataFrame:
+    Only those days' rows get features, and only the garden+component and market
+    features that are imputed.
+    """
     run = F.lit(run_date).cast("timestamp_ntz")
-    recent = rows.where((F.col("date") > run - F.make_dt_interval(F.lit(HISTORY_DAYS))) & (F.col("date") < run))
-    return I.price_point_profile(I.long_features(recent, [], extra=["full_component_code", "purchased_price_detail"]))
+    recent = master.where((F.col("date") > run - F.make_dt_interval(F.lit(HISTORY_DAYS))) & (F.col("date") < run))
+    rows = assemble(master, families=("GC",), rows=recent)
+    return I.price_point_profile(I.long_features(rows, [], extra=["full_component_code", "purchased_price_detail"]))
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

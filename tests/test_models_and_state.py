@@ -98,3 +98,14 @@ def test_late_rows_same_in_one_call_or_several(spark):
     monitor.process(df.where("day > 2"), "day", 1, ["id", "date"])
     monitor.process(df.where("day > 2"), "day", 1, ["id", "date"])
     assert sorted((r.id, r.reason) for r in monitor.side_table().collect()) == whole
+
+
+def test_segment_model_beats_the_training_mean_on_real_rows(spark, sf001):
+    from lotlens.plans import model_jobs
+    pred = model_jobs.train_price_model(spark, sf001)
+    rows = model_jobs._segment_matrix(spark, sf001, model_jobs.DEFAULT_SEGMENT, "Auction")
+    mean = rows.where("split = 'train'").agg(F.avg("label")).first()[0]
+    got = ML.regression_metrics(pred.select(F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
+    naive = ML.regression_metrics(pred.select(F.col("label").alias("actual"), F.lit(mean).alias("predicted")))
+    g, b = got.first(), naive.first()
+    assert g.n > 0 and g.mape < b.mape
