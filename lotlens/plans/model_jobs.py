@@ -95,8 +95,9 @@ def cross_validate_blocks(spark: SparkSession, base_dir: str, segment: str = DEF
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         parts = [p.first() for p in pool.map(one, range(folds))]
     result = spark.createDataFrame([p.asDict() for p in parts], "fold int, n_rows bigint, r2 double, mape double")
-    mean_r2 = sum(p["r2"] for p in parts if p["r2"] is not None) / max(1, sum(p["r2"] is not None for p in parts))
-    return result.withColumn("mean_r2", F.lit(round(mean_r2, 3)))
+    scores = [p["r2"] for p in parts if p["r2"] is not None]
+    mean_r2 = round(sum(scores) / len(scores), 3) if scores else None
+    return result.withColumn("mean_r2", F.lit(mean_r2).cast("double"))
 
 
 def _train_all(spark: SparkSession, base_dir: str, registry: ML.ModelRegistry, max_parallel: int = 4) -> list[dict]:
