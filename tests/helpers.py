@@ -22,6 +22,8 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x, digits) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item") and not isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         v = v.item()
     if isinstance(v, bool):
