@@ -8,7 +8,6 @@ we create a private folder, and then only in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return root.removeprefix("file:")
+        return root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lotlens jobs")
     root = tempfile.mkdtemp(prefix="lotlens-")
@@ -33,9 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
-    path = os.path.join(checkpoint_root(spark), "lotlens", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/lotlens/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
