@@ -95,8 +95,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             for at in range(0, len(batch), 200):
                 part, found = batch.slice(at, 200), []
                 for text, shared in zip(part.column(1), part.column(2)):
-                    words = _words(text.as_py())
-                    inner = np.isin(anchors_of(words, window), shared.values.to_numpy())
+                    words = _words(text.as_py()) if shared.is_valid else []
+                    inner = np.isin(anchors_of(words, window), shared.values.to_numpy() if shared.is_valid else ())
                     found.append(np.unique(windows_of(words, window)[inner]))
                 yield rows(part.column(0), found)
 
@@ -104,7 +104,9 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     shared = (starts.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
               .where("low < high").select("hash"))
     inner = starts.join(shared, "hash", "left_semi").groupBy("doc").agg(F.collect_set("hash").alias("shared"))
-    deep = texts.join(inner, "doc").select("doc", "text", "shared").mapInArrow(suffixes, schema)
+    # A left join deals out the same rows as the one that later cuts the texts, so Spark shuffles them once.
+    deep = (docs.join(inner, docs[id_col] == inner["doc"], "left").select(docs[id_col], docs[text_col], "shared")
+            .mapInArrow(suffixes, schema))
     nodes = deep.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     return (deep.join(nodes.select("hash", "low"), "hash").where("doc > low")
             .groupBy("doc").agg(F.collect_set("hash").alias("passages")))
