@@ -105,7 +105,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
               .where("low < high").select("hash"))
     inner = starts.join(shared, "hash", "left_semi").groupBy("doc").agg(F.collect_set("hash").alias("shared"))
     # A left join deals out the same rows as the one that later cuts the texts, so Spark shuffles them once.
-    deep = (docs.join(inner, docs[id_col] == inner["doc"], "left").select(docs[id_col], docs[text_col], "shared")
+    deep = (docs.join(inner, docs[id_col] == inner["doc"], "left").select(docs[id_col], docs[text_col], inner["shared"])
             .mapInArrow(suffixes, schema))
     nodes = deep.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     return (deep.join(nodes.select("hash", "low"), "hash").where("doc > low")
