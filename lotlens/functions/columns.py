@@ -16,16 +16,39 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def naive_timestamp(value) -> Column:
+    """A date-time literal as written, whatever the zones of the session and of this process."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def parse_naive(text: str | Column, fmt: str) -> Column:
+    """Text as a zoneless timestamp; null where it does not parse.
+
+    The text is read as UTC, where no clock change skips or repeats an hour.
+    """
+    instant = F.try_to_timestamp(F.concat(col(text), F.lit(" UTC")), F.lit(f"{fmt} VV"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), naive_timestamp("1970-01-01 00:00:00"))
+
+
 def round_half_even(c: str | Column, digits: int = 0) -> Column:
-    """Round the binary double to ``digits`` decimals, ties to even, as NumPy does.
+    """Round the exact value of the binary double to ``digits`` decimals, ties to even.
 
-    ``bround`` rounds the decimal expansion instead (1.015 -> 1.02); scaling and
-    ``rint`` keeps the binary value (1.015 -> 1.01).  Adding 0.0 turns -0.0 into 0.0.
+    ``bround`` rounds the decimal expansion instead (1.015 -> 1.02).  Scaling can land on a tie
+    that the value itself is not (2.675 is a little less than it looks), so there the
+    scaling's own rounding error decides.  Adding 0.0 turns -0.0 into 0.0.
     """
-    scale = 10.0 ** digits
     x = col(c)
-    rounded = F.rint(x) if digits == 0 else F.rint(x * F.lit(scale)) / F.lit(scale)
-    return rounded + F.lit(0.0)
+    if digits == 0:
+        return F.rint(x) + F.lit(0.0)
+    scale = F.lit(10.0 ** digits)
+    scaled = x * scale
+    # The upper and lower half of x's digits, whose products are exact.
+    upper = x * F.lit(134217729.0) - (x * F.lit(134217729.0) - x)
+    error = (upper * scale - scaled) + (x - upper) * scale
+    tie = scaled - F.floor(scaled) == F.lit(0.5)
+    nearest = (F.when(tie & (error > 0), F.ceil(scaled).cast("double"))
+               .when(tie & (error < 0), F.floor(scaled).cast("double")).otherwise(F.rint(scaled)))
+    return nearest / scale + F.lit(0.0)
 
 
 def price_with_fallback(purchased_price: str | Column = "purchased_price",

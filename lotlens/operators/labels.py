@@ -23,7 +23,7 @@ def price_ceiling(master: DataFrame, batch_start: DataFrame) -> DataFrame:
     first_date = batch_start.first()["first_date"]
     if first_date is None:
         return master.where(F.lit(False)).select("full_component_code", F.lit(None).cast("double").alias("ceiling"))
-    first = F.lit(first_date).cast("timestamp_ntz")
+    first = C.naive_timestamp(first_date)
     lower = first - F.make_dt_interval(F.lit(CEILING_LOOKBACK_DAYS))
     prior = master.where((F.col("purchase_flag") == "T") & (d >= lower) & (d < first))
     return (prior.where(F.col("purchased_price_detail").isNotNull() & F.col("full_component_code").isNotNull())

@@ -20,9 +20,9 @@ def trailing_period(df: DataFrame, days: int = 365, anchor: str | None = None, i
         latest = df.agg(F.max(date_col).alias("_anchor")).first()["_anchor"]
         if latest is None:
             return df.where(F.lit(False))
-        a = F.lit(latest).cast("timestamp_ntz")
+        a = C.naive_timestamp(latest)
     else:
-        a = F.lit(anchor).cast("timestamp_ntz")
+        a = C.naive_timestamp(anchor)
     lower = a - F.make_dt_interval(F.lit(days))
     return df.where(((d >= lower) if inclusive else (d > lower)) & (d <= a))
 
@@ -33,7 +33,7 @@ def after_high_water(source: DataFrame, target: DataFrame, date_col: str = "date
     d = F.col(date_col)
     if hw is None:
         return source.where(d.isNotNull())
-    return source.where(d > F.lit(hw).cast("timestamp_ntz"))
+    return source.where(d > C.naive_timestamp(hw))
 
 
 def market_slice(df: DataFrame, buyer: str = "T", channel: str = "U", centre: str = "A",

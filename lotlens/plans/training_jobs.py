@@ -211,7 +211,7 @@ def build_feature_table(spark: SparkSession, base_dir: str, split_date: str = SP
 
 def sink_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct feature rows written by month with dynamic overwrite, then read back."""
-    rows = assembled(spark, base_dir).select(*ROW_ID, "date").distinct()
+    rows = assembled(spark, base_dir).distinct()
     path = os.path.join(work_dir(spark, "sink"), "features")
     store.write_months(rows, path)
     return store.read_months(spark, path).select(*ROW_ID, "date", store.MONTH)

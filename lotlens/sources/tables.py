@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotlens import schemas
+from lotlens.functions.columns import parse_naive
 
 
 class MissingColumnsError(ValueError):
@@ -107,10 +108,10 @@ def normalize_types(df: DataFrame, schema: T.StructType, timestamp_format: str =
         if want is None or f.dataType == want:
             cols.append(c)
         elif isinstance(want, T.TimestampNTZType) and isinstance(f.dataType, T.StringType):
-            cols.append(F.try_to_timestamp(c, F.lit(timestamp_format)).cast(want).alias(f.name))
+            cols.append(parse_naive(c, timestamp_format).alias(f.name))
         elif isinstance(want, (T.DoubleType, T.FloatType)):
-            d = F.try_cast(c, "double") if isinstance(f.dataType, T.StringType) else c.cast("double")
+            d = c.try_cast("double") if isinstance(f.dataType, T.StringType) else c.cast("double")
             cols.append(F.nanvl(d, F.lit(None).cast("double")).alias(f.name))
         else:
-            cols.append(F.try_cast(c, want.simpleString()).alias(f.name))
+            cols.append(c.try_cast(want).alias(f.name))
     return df.select(*cols)

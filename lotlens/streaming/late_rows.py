@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.columns import naive_timestamp
 from lotlens.operators.joins import small
 
 
@@ -31,7 +32,7 @@ def late_rows(rows: DataFrame, arrival_col: str, date_col: str = "date", prior_m
     earlier = Window.orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, -1)
     mark = F.max("_batch_max").over(earlier)
     if prior_mark is not None:
-        prior = F.lit(prior_mark).cast("timestamp_ntz")
+        prior = naive_timestamp(prior_mark)
         mark = F.when(mark.isNull(), prior).otherwise(F.greatest(mark, prior))
     marks = small(per_batch.select(arrival_col, mark.alias("high_water")))
     d = F.col(date_col)

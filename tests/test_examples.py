@@ -10,6 +10,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+from lotlens.operators import slices
+from lotlens.sources import store
+from lotlens.sources.tables import normalize_types
 from lotlens.functions import columns as C
 from lotlens.ml import models as ML
 from lotlens.operators import entity as E
@@ -95,10 +99,36 @@ def test_iso_week_and_calendar_year(spark):
 def test_round_half_even_on_binary_values(spark):
     df = spark.createDataFrame([(2.5, 1.015), (-0.4, 0.125), (3.5, 2.675)], "a double, b double")
     got = df.select(C.round_half_even("a").alias("a"), C.round_half_even("b", 2).alias("b")).collect()
-    assert [(r.a, r.b) for r in got] == [(2.0, 1.01), (0.0, 0.12), (4.0, 2.68)]
+    assert [(r.a, r.b) for r in got] == [(2.0, 1.01), (0.0, 0.12), (4.0, 2.67)]
     assert str(got[1].a) == "0.0"
 
 
+def test_date_filters_and_parsing_ignore_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in New York on this day.
+        stamps = ["2024-03-08 12:00:00", "2024-03-10 02:30:00", "2024-03-10 12:00:00", "soon"]
+        df = spark.createDataFrame([(s,) for s in stamps], "s string").select("s", C.parse_naive("s", "yyyy-MM-dd HH:mm:ss").alias("date"))
+        assert {r.s: str(r.date) for r in df.collect()} == {**{s: s for s in stamps[:3]}, "soon": "None"}
+        assert [r.s for r in slices.trailing_period(df, 1).orderBy("s").collect()] == stamps[1:3]
+        assert slices.after_high_water(df, df).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_text_numbers_become_doubles(spark):
+    df = spark.createDataFrame([("1.5",), ("none",)], "price string")
+    assert [r.price for r in normalize_types(df, T.StructType([T.StructField("price", T.DoubleType())])).collect()] == [1.5, None]
+
+
+def test_upsert_moves_a_row_out_of_a_month(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    for day in ("2024-01-05", "2024-02-05"):
+        batch = spark.sql(f"select 1L catalog_item_id, timestamp_ntz'{day}' date")
+        store.upsert_by_key(spark, batch, path)
+    assert [str(r.date)[:10] for r in spark.read.parquet(path).collect()] == ["2024-02-05"]
+
+
 def test_binned_fill_example(spark):
     hist = spark.createDataFrame([("F", v, p) for v, p in ((0.0, 100.0), (10.0, 110.0), (25.0, 120.0), (30.0, 130.0),
                                                           (40.0, 140.0))],
