@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +42,33 @@ class WordTokenizer:
         self.rows: dict[str, int] = {}
         self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
 
+    def _add(self, word: str, ids: Iterable[int]) -> None:
+        self.rows[word] = len(self.starts)
+        self.starts.append(len(self.ids))
+        self.ids.extend(ids)
+        self.sizes.append(len(self.ids) - self.starts[-1])
+
+    def _ids(self, word: str) -> array:
+        row = self.rows[word]
+        return self.ids[self.starts[row]:self.starts[row] + self.sizes[row]]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; letters and the full stop or comma after them are encoded apart, as in a text."""
+        ends = {w: core for w in words if (core := w.rstrip(".,")) != w and core.isalpha()}
+        new = [w for w in {*ends.values(), *(w[len(core):] for w, core in ends.items()), *(w for w in words if w not in ends)}
+               if w not in self.rows]
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
+            self._add(word, encoded.ids)
+        for word, core in ends.items():
+            self._add(word, self._ids(core) + self._ids(word[len(core):]))
+
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.rows]
         if len(self.rows) + len(new) > CACHED_WORDS:
             self.clear()
             new = list(set(words))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-            self.rows[word] = len(self.starts)
-            self.starts.append(len(self.ids))
-            self.sizes.append(len(encoded.ids))
-            self.ids.extend(encoded.ids)
+        self._learn(new)
         rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
         sizes = np.frombuffer(self.sizes, np.int64)[rows]
         ends = np.cumsum(sizes)
@@ -59,6 +76,12 @@ class WordTokenizer:
         return np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.empty(0, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, so that tasks which follow one another share its words."""
+    return WordTokenizer(path)
+
+
 def assign(sizes: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Place documents of ``sizes`` tokens into as few sequences as can hold them.
 
@@ -103,7 +126,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
         ("sequence_id", T.LongType()), ("offset", T.LongType()))]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         keys, ids, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 40
         kind = None
