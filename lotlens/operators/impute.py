@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.entity import GC_FEATURES
 from lotlens.operators.market import MARKET_FEATURES
+from lotlens.operators.quantiles import exact_quantiles
 
 # The features that are imputed: the seven garden+component and the two market features.
 IMPUTED_FEATURES = tuple(f.lower() for f in (*GC_FEATURES, *MARKET_FEATURES))
@@ -35,17 +36,16 @@ def winsorize(long_rows: DataFrame, approx: bool = False, accuracy: int = 100_00
     """Clip each feature's values to its 1st and 99th percentiles (nulls stay null).
 
     The exact form interpolates linearly between closest ranks; ``approx`` uses
-    Spark's streaming quantile sketch, whose memory does not grow with the data.
+    Spark's quantile sketch, one pass whose memory does not grow with the data.
     """
     v = F.col("value")
     if approx:
-        q = F.percentile_approx(v, [0.01, 0.99], accuracy)
+        bounds = (long_rows.where(v.isNotNull()).groupBy("feature")
+                  .agg(F.percentile_approx(v, [0.01, 0.99], accuracy).alias("_q"))
+                  .select("feature", F.col("_q")[0].alias("p1"), F.col("_q")[1].alias("p99")))
     else:
-        q = F.percentile(v, F.array(F.lit(0.01), F.lit(0.99)))
-    bounds = F.broadcast(long_rows.where(v.isNotNull()).groupBy("feature")
-                         .agg(q.alias("_q"))
-                         .select("feature", F.col("_q")[0].cast("double").alias("p1"),
-                                 F.col("_q")[1].cast("double").alias("p99")))
+        bounds = exact_quantiles(long_rows, "feature", "value", {"p1": 0.01, "p99": 0.99})
+    bounds = F.broadcast(bounds)  # one row per feature
     clipped = F.when(v.isNotNull(), F.least(F.greatest(v, F.col("p1")), F.col("p99")))
     return long_rows.join(bounds, "feature", "left").withColumn("clipped", clipped)
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 # A lookup side is broadcast only when it is proven to have at most this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
 
-_row_counts: dict[tuple[int, int], int] = {}
+_row_counts: dict[tuple[int, int, int], int] = {}
 
 
 def bounded_rows(df: DataFrame, limit: int) -> int:
-    """Number of rows of ``df``, counted at most up to ``limit + 1`` and remembered per plan."""
-    key = (id(df.sparkSession), df.semanticHash())
+    """Number of rows of ``df``, counted at most up to ``limit + 1`` and remembered per plan and its files.
+
+    A table that has grown has other files, so it is counted again.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), hash(frozenset(df.inputFiles())))
     if key not in _row_counts:
         _row_counts[key] = df.limit(limit + 1).count()
     return _row_counts[key]

@@ -87,8 +87,8 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lots(spark, base_dir).select("catalog_item_id", "catalog_header_id", "garden_id",
-                                         "purchased_quantity", "purchased_price", "sold_price", "updated_at")
+    """Catalogue rows without exact repeats, all columns."""
+    return _lots(spark, base_dir)
 
 
 def price_and_value(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Valid offers with their target price: the key's last garden+component price, else a component-by-garden estimate.
 WITH h AS {{priced_history}},
-last AS (SELECT key1, key2, arg_max(ap, date) AS last_ap FROM {{snapshots@priced_history}} s
+last AS (SELECT key1, key2, arg_max(ap, date) AS last_ap FROM {{snapshots@history}} s
          WHERE family = 'GC' AND slice = 'A_A' AND ap IS NOT NULL GROUP BY key1, key2),
 cm AS (SELECT full_component_code, avg(purchased_price_detail) AS cm FROM h GROUP BY 1),
 gm AS (SELECT garden_name, avg(purchased_price_detail) AS gm FROM h GROUP BY 1)

@@ -1,2 +1 @@
-SELECT catalog_item_id, catalog_header_id, garden_id, purchased_quantity, purchased_price, sold_price, updated_at
-FROM (SELECT DISTINCT * FROM lot_details) d
+SELECT DISTINCT * FROM lot_details

@@ -1 +1 @@
-SELECT catalog_item_id, catalog_header_id, buying_type_id, material_code, garden_code, sale_date AS date FROM offers WHERE buying_type_id = 1
+SELECT *, sale_date AS date FROM offers WHERE buying_type_id = 1

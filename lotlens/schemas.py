@@ -43,6 +43,9 @@ OFFERS = _struct(
     ("sale_date", TS), ("offer_date", TS),
 )
 
+# What offered lots fetched, reported after their sale.
+OFFER_RESULTS = _struct(("catalog_item_id", L), ("sold_indicator", S), ("sold_price", D), ("reported_at", TS))
+
 CENTRES = _struct(("buying_center_id", L), ("buying_center_code", S), ("buying_center_name", S))
 COMPONENTS = _struct(("full_component_id", L), ("full_component_code", S))
 GRADES = _struct(("grade_id", L), ("grade_code", S), ("leaf_type", S))
@@ -57,6 +60,7 @@ TABLES: dict[str, T.StructType] = {
     "catalogue_headers": CATALOGUE_HEADERS,
     "rival_purchases": RIVAL_PURCHASES,
     "offers": OFFERS,
+    "offer_results": OFFER_RESULTS,
     "centres": CENTRES,
     "components": COMPONENTS,
     "grades": GRADES,
@@ -67,12 +71,6 @@ TABLES: dict[str, T.StructType] = {
     "grade_codes": GRADE_CODES,
 }
 
-# Tables of fixed size (dimensions and lookups); everything else grows with the data.
-FIXED_TABLES = frozenset(
-    ["centres", "components", "grades", "gardens", "garden_aliases", "rivals",
-     "component_clusters", "grade_codes"]
-)
-
 # The purchase history: one row per sold lot and buyer.
 MASTER = _struct(
     ("catalog_item_id", L), ("catalog_header_id", L), ("buying_type_id", L),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lotlens import schemas
 from lotlens.functions.columns import parse_naive
+from lotlens.sources.files import has_data
 
 
 class MissingColumnsError(ValueError):
@@ -76,21 +77,34 @@ def scan_parquet_prefix(spark: SparkSession, prefix: str, schema: T.StructType |
     reader = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        df = reader.parquet(prefix)
-    except Exception as exc:  # Spark raises an AnalysisException for a missing path
-        raise FileNotFoundError(f"no Parquet files under {prefix}") from exc
-    if not df.inputFiles():
+    if not has_data(spark, prefix):
         raise FileNotFoundError(f"no Parquet files under {prefix}")
-    return nan_to_null(df)
+    return nan_to_null(reader.parquet(prefix))
+
+
+# CSV text keeps outer white space, doubled quotes and line breaks; an unquoted empty field is null.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_EMPTY = "\u0001"
 
 
 def scan_dimension(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a dimension or lookup table from Parquet or CSV with a declared schema."""
-    reader = spark.read.schema(schema)
+    """Read the columns of ``schema`` from a dimension or lookup table stored as Parquet or CSV.
+
+    Columns are found by name, in any order; others are left out.  A missing column or a
+    format other than ``parquet`` and ``csv`` is an error.
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown table format {fmt!r}: use 'parquet' or 'csv'")
     if fmt == "csv":
-        reader = reader.option("header", "true")
-    return nan_to_null(reader.format(fmt).load(path))
+        # The reader takes "" for null, so quoted empty text comes in under another name first.
+        found = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY).csv(path)
+        found = found.select(*[F.when(F.col(f"`{c}`") != _EMPTY, F.col(f"`{c}`")).when(F.col(f"`{c}`") == _EMPTY, "").alias(c)
+                               for c in found.columns])
+    else:
+        found = spark.read.parquet(path)
+    named = select_required(found, schema.fieldNames())
+    return nan_to_null(named.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
 
 
 def normalize_types(df: DataFrame, schema: T.StructType, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:

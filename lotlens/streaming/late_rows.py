@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.columns import naive_timestamp
 from lotlens.operators.joins import small
+from lotlens.sources.files import has_data
 
 
 def late_rows(rows: DataFrame, arrival_col: str, date_col: str = "date", prior_mark=None) -> DataFrame:
@@ -51,10 +52,9 @@ class LateRowMonitor:
 
     def mark(self, before_call: int | None = None):
         """The stored mark after all calls (or after those numbered below ``before_call``)."""
-        try:
-            st = self.spark.read.parquet(self.state_path)
-        except Exception:
+        if not has_data(self.spark, self.state_path):
             return None
+        st = self.spark.read.parquet(self.state_path)
         if before_call is not None:
             st = st.where(F.col("call_id") < before_call)
         row = st.agg(F.max("high_water").alias("hw")).first()
