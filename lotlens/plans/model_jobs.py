@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,12 @@ DEFAULT_SEGMENT = "Intermittent"
 FOLDS = 10
 
 
-def feature_table(spark: SparkSession, base_dir: str, split_date: str = TJ.SPLIT_DATE) -> DataFrame:
-    """The new batch's feature-table rows, stored once per job."""
-    m = stored_master(spark, base_dir)
-    segments = OF.default_segments(table(spark, base_dir, "components"))
+def feature_table(spark: SparkSession, base_dir: str, split_date: str = TJ.SPLIT_DATE,
+                  master: DataFrame | None = None, segments: DataFrame | None = None) -> DataFrame:
+    """The new batch's feature-table rows of components we have bought, stored once per job."""
+    m = stored_master(spark, base_dir) if master is None else master
+    if segments is None:
+        segments = OF.default_segments(table(spark, base_dir, "components"))
     rows = TJ.feature_rows(m, table(spark, base_dir, "component_clusters"), table(spark, base_dir, "grade_codes"),
                            segments, split_date)
     rows = LB.keep_own_components(rows, m).withColumn("rating_code", F.col("quality_variance"))
@@ -46,7 +50,10 @@ def split_rows(spark: SparkSession, base_dir: str, channel: str = C.AUCTION, cut
 
 
 def split_by_time(spark: SparkSession, base_dir: str, channel: str = C.AUCTION, cutoff: str = CUTOFF) -> DataFrame:
-    return split_rows(spark, base_dir, channel, cutoff).select(*ROW_ID, "date", "split")
+    """The split needs no features, only dates and the price guardrail."""
+    m = stored_master(spark, base_dir)
+    rows = LB.keep_own_components(TJ.flagged_batch(m, TJ.SPLIT_DATE), m)
+    return ML.split_by_time(rows, channel, cutoff, TJ.SPLIT_DATE).select(*ROW_ID, "date", "split")
 
 
 def channel_feature_matrix(spark: SparkSession, base_dir: str, channel: str = C.AUCTION) -> DataFrame:
@@ -100,77 +107,132 @@ def cross_validate_blocks(spark: SparkSession, base_dir: str, segment: str = DEF
     return result.withColumn("mean_r2", F.lit(mean_r2).cast("double"))
 
 
-def _train_all(spark: SparkSession, base_dir: str, registry: ML.ModelRegistry, max_parallel: int = 4) -> list[dict]:
-    ft = feature_table(spark, base_dir)
+def train_models(feature_rows: DataFrame, registry: ML.ModelRegistry, split_date: str = TJ.SPLIT_DATE,
+                 cutoff: str = CUTOFF, trailing_days: int | None = None, estimator: Estimator | None = None,
+                 max_parallel: int = 4, **fit_kw) -> list[dict]:
+    """Fit and store one model per segment and channel; returns each fit's status.
+
+    Rows dated from ``split_date`` to ``cutoff`` train (with ``trailing_days``, only the last days
+    before the cutoff), later ones test.  ``estimator`` replaces the boosted trees.
+    """
     keyed = {}
     for channel in (C.AUCTION, C.PRIVATE):
-        rows = ML.channel_feature_matrix(ML.split_by_time(ft, channel, CUTOFF, TJ.SPLIT_DATE), channel)
+        split = ML.split_by_time(feature_rows, channel, cutoff, split_date, trailing_days=trailing_days)
+        rows = ML.channel_feature_matrix(split, channel)
         for segment in OF.SEGMENTS:
             seg = rows.where(F.col("segment") == segment)
             keyed[(segment, channel)] = (seg.where(F.col("split") == "train"), seg.where(F.col("split") == "test"))
-    return ML.train_segments(keyed, registry, max_parallel=max_parallel)
+    return ML.train_segments(keyed, registry, max_parallel=max_parallel, estimator=estimator, **fit_kw)
+
+
+def _registry(spark: SparkSession, models: str | None) -> ML.ModelRegistry:
+    return ML.ModelRegistry(spark, models or work_dir(spark, "models"))
 
 
 STATUS_SCHEMA = ("segment string, channel string, status string, n_train bigint, n_test bigint, r2 double, "
                  "mape double, model_version string")
 
 
-def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One fit per segment and channel; returns each fit's status and test accuracy."""
-    registry = ML.ModelRegistry(spark, work_dir(spark, "models"))
-    status = _train_all(spark, base_dir, registry)
+def train_segment_models(spark: SparkSession, base_dir: str, models: str | None = None,
+                         segments: DataFrame | None = None, split_date: str = TJ.SPLIT_DATE, cutoff: str = CUTOFF,
+                         trailing_days: int | None = None, estimator: Estimator | None = None, **fit_kw) -> DataFrame:
+    """One fit per segment and channel; returns each fit's status and test accuracy.
+
+    Models go to the registry folder ``models`` (default: a new one under the checkpoint folder).
+    """
+    rows = feature_table(spark, base_dir, split_date, segments=segments)
+    status = train_models(rows, _registry(spark, models), split_date, cutoff, trailing_days, estimator, **fit_kw)
     cols = [c.split()[0] for c in STATUS_SCHEMA.split(", ")]
     return spark.createDataFrame([{c: s.get(c) for c in cols} for s in status], STATUS_SCHEMA)
 
 
 def model_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train every segment model, then list the registry's latest entry per segment and channel."""
-    registry = ML.ModelRegistry(spark, work_dir(spark, "models"))
-    _train_all(spark, base_dir, registry)
+    registry = _registry(spark, None)
+    train_models(feature_table(spark, base_dir), registry)
     return registry.latest().select("segment", "channel", "algorithm", "version", "location", "trained_at")
 
 
-def score_offers(spark: SparkSession, base_dir: str, registry: ML.ModelRegistry,
-                 run_date: str = OJ.RUN_DATE) -> DataFrame:
-    """Every valid offer scored by its used segment's model for its channel."""
-    inputs = OJ.prepare_offers(spark, base_dir, run_date)
-    latest = registry.latest().collect()
-    have = {(r["segment"], r["channel"]) for r in latest}
-    segs = OF.default_segments(table(spark, base_dir, "components"))
+def score_offers(inputs: DataFrame, registry: ML.ModelRegistry, segments: DataFrame) -> DataFrame:
+    """Prepared offers priced by the stored model of their segment and channel.
+
+    An offer whose segment has no model for its channel takes the fallback segment's.
+    """
+    have = {(r["segment"], r["channel"]) for r in registry.latest().collect()}
     parts = []
     for channel in (C.AUCTION, C.PRIVATE):
         with_model = [s for s in OF.SEGMENTS if (s, channel) in have]
         rows = inputs.where(F.col("channel") == channel).drop("listed_segment", "used_segment", "model_version")
-        routed = materialize(OF.route_fallback(rows, segs, with_model))
+        routed = materialize(OF.route_fallback(rows, segments, with_model))
         matrix = ML.channel_feature_matrix(routed, channel)
-        for segment in sorted({r["used_segment"] for r in routed.select("used_segment").distinct().collect()}):
+        for segment in sorted(r["used_segment"] for r in routed.select("used_segment").distinct().collect()):
             model = registry.lookup(segment, channel)
             parts.append(ML.predict(model, matrix.where(F.col("used_segment") == segment)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def score_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    registry = ML.ModelRegistry(spark, work_dir(spark, "models"))
-    _train_all(spark, base_dir, registry)
-    return score_offers(spark, base_dir, registry).select("catalog_item_id", "prediction", "model_version")
-
-
-def score_and_rank_offers(spark: SparkSession, base_dir: str, run_date: str = OJ.RUN_DATE,
-                          stamp: str = OJ.RUN_STAMP) -> DataFrame:
-    """Train, score every valid offer, rank within component and rating, and write the
-    rejects, the CSV backup and the feed; returns the feed as written."""
-    registry = ML.ModelRegistry(spark, work_dir(spark, "models"))
-    _train_all(spark, base_dir, registry)
-    scored = score_offers(spark, base_dir, registry, run_date)
-    ranked = OF.rank_offers(scored, "prediction", rank_col="model_rank_cr")
+    if not parts:
+        return inputs.withColumn("prediction", F.lit(None).cast("double"))
+    return materialize(reduce(DataFrame.unionByName, parts), "scored_offers")
+
+
+def _scored(spark: SparkSession, base_dir: str, hist: DataFrame, run_date: str, models: str | None,
+            segments: DataFrame | None) -> DataFrame:
+    """Every valid offer scored with the models stored at ``models``; without it they are trained first."""
+    if segments is None:
+        segments = OF.default_segments(table(spark, base_dir, "components"))
+    registry = _registry(spark, models)
+    if models is None:
+        train_models(feature_table(spark, base_dir, master=hist, segments=segments), registry)
+    return score_offers(OJ.prepare_offers(spark, base_dir, run_date, hist, segments), registry, segments)
+
+
+def score_segments(spark: SparkSession, base_dir: str, run_date: str = OJ.RUN_DATE, models: str | None = None,
+                   segments: DataFrame | None = None) -> DataFrame:
+    hist = OJ.history(spark, base_dir, run_date)
+    return _scored(spark, base_dir, hist, run_date, models, segments).select("catalog_item_id", "prediction",
+                                                                             "model_version")
+
+
+def _feed(spark: SparkSession, base_dir: str, hist: DataFrame, run_date: str, stamp: str, models: str | None,
+          segments: DataFrame | None, output: str | None) -> DataFrame:
+    ranked = OF.rank_offers(_scored(spark, base_dir, hist, run_date, models, segments), "prediction",
+                            rank_col="model_rank_cr")
     feed = OF.feed_columns(ranked.withColumn("model_prediction", F.col("_p")), stamp)
-    out = work_dir(spark, "scoring")
+    out = output or work_dir(spark, "scoring")
     OJ.checked_offers(spark, base_dir).where(~F.col("valid")) \
         .select("catalog_item_id", "catalog_header_id", "buying_type_id", "reason") \
         .write.mode("overwrite").parquet(os.path.join(out, "rejected_offers"))
     OF.write_backup(feed, os.path.join(out, "prediction_backup"), stamp)
     OF.write_feed(feed, os.path.join(out, "prediction_feed"))
     return spark.read.parquet(os.path.join(out, "prediction_feed"))
+
+
+def score_and_rank_offers(spark: SparkSession, base_dir: str, run_date: str = OJ.RUN_DATE, stamp: str = OJ.RUN_STAMP,
+                          models: str | None = None, segments: DataFrame | None = None,
+                          output: str | None = None) -> DataFrame:
+    """Score every valid offer, rank within component and rating, and write ``rejected_offers``,
+    ``prediction_backup`` (CSV) and ``prediction_feed`` under ``output``; returns the feed as written.
+
+    ``models`` is the registry folder of an earlier training run; without it models are trained first.
+    """
+    hist = OJ.history(spark, base_dir, run_date)
+    return _feed(spark, base_dir, hist, run_date, stamp, models, segments, output)
+
+
+def score_and_rank_offers_quality(spark: SparkSession, base_dir: str, run_date: str = OJ.RUN_DATE,
+                                  models: str | None = None) -> DataFrame:
+    """How far the prices given to offered lots were from what the lots fetched, per channel and for all.
+
+    Two plain predictors are measured beside the models: the key's last known price and the
+    component's mean price.
+    """
+    hist = OJ.history(spark, base_dir, run_date)
+    feed = _feed(spark, base_dir, hist, run_date, OJ.RUN_STAMP, models, None, None)
+    sold = (table(spark, base_dir, "offer_results").distinct()
+            .where((F.col("sold_indicator") == "Y") & (F.col("sold_price") > 0)).select("catalog_item_id", "sold_price"))
+    targets = OJ.cold_start_targets(OJ.valid_offers(spark, base_dir), hist)
+    means = hist.groupBy(F.col("full_component_code").alias("material_code")).agg(
+        F.avg("purchased_price_detail").alias("component_mean"))
+    plain = targets.join(means, "material_code", "left").select("catalog_item_id", "target_price", "component_mean")
+    lots = (feed.select("catalog_item_id", C.channel_of("buying_type_id").alias("channel"), "model_prediction")
+            .join(sold, "catalog_item_id").join(plain, "catalog_item_id", "left"))
+    return ML.prediction_errors(lots, "sold_price", "channel", {
+        "mape": "model_prediction", "last_price_mape": "target_price", "component_mape": "component_mean"})

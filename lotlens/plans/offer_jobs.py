@@ -50,14 +50,19 @@ def valid_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked_offers(spark, base_dir).where(F.col("valid"))
 
 
-def history(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def before(master: DataFrame, run_date: str) -> DataFrame:
     """Purchase history strictly before the run date."""
-    return stored_master(spark, base_dir).where(F.col("date") < F.lit(run_date).cast("timestamp_ntz"))
+    return master.where(F.col("date") < C.naive_timestamp(run_date))
+
+
+def history(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The purchase history before the run date, built and stored once; jobs hand it on to their stages."""
+    return before(stored_master(spark, base_dir), run_date)
 
 
 def scan_offers(spark: SparkSession, base_dir: str, channel: str = C.AUCTION) -> DataFrame:
-    rows = H.scan_offers(_offers(spark, base_dir), channel)
-    return rows.select("catalog_item_id", "catalog_header_id", "buying_type_id", "material_code", "garden_code", "date")
+    """One channel's offers, all columns, with their ``date``; an error when there are none."""
+    return H.scan_offers(_offers(spark, base_dir), channel)
 
 
 def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,26 +124,30 @@ def scoring_component_features(spark: SparkSession, base_dir: str, run_date: str
     return _long(offer_entity_features(offers, history(spark, base_dir, run_date), names), names)
 
 
-def cold_start_targets(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Valid offers with their target price."""
-    hist = history(spark, base_dir, run_date).where(F.col("purchased_price_detail").isNotNull()).distinct()
+def cold_start_targets(offers: DataFrame, hist: DataFrame) -> DataFrame:
+    """Offers with their target price.
+
+    The last price comes from the snapshots of all history rows, the means from distinct rows.
+    """
     last = (E.features_at_cutoff(hist, "GC", ["A_A_G_C_AP_MA1"])
             .select(F.col("key1").alias("garden_name"), F.col("key2").alias("full_component_code"),
                     F.col("a_a_g_c_ap_ma1").alias("last_ap")))
-    return materialize(I.cold_start_estimate(hist, valid_offers(spark, base_dir), last), "targets")
+    priced = hist.where(F.col("purchased_price_detail").isNotNull()).distinct()
+    return materialize(I.cold_start_estimate(priced, offers, last), "targets")
 
 
-def impute_cold_start(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    return cold_start_targets(spark, base_dir, run_date).select("catalog_item_id", "target_price")
+def _targets(spark: SparkSession, base_dir: str, run_date: str) -> DataFrame:
+    return cold_start_targets(valid_offers(spark, base_dir), history(spark, base_dir, run_date))
 
 
-def _profile(spark: SparkSession, base_dir: str, run_date: str) -> DataFrame:
-    return TJ.price_points(stored_master(spark, base_dir), run_date)
+def impute_cold_start(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    return _targets(spark, base_dir, run_date).select("catalog_item_id", "target_price")
 
 
 def band_join(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    targets = cold_start_targets(spark, base_dir, run_date)
-    return I.band_join(targets, _profile(spark, base_dir, run_date))
+    hist = history(spark, base_dir, run_date)
+    targets = cold_start_targets(valid_offers(spark, base_dir), hist)
+    return I.band_join(targets, TJ.price_points(hist, run_date))
 
 
 def offer_market_features(offers: DataFrame, hist: DataFrame) -> DataFrame:
@@ -151,17 +160,26 @@ def offer_market_features(offers: DataFrame, hist: DataFrame) -> DataFrame:
     return out
 
 
-def imputed_offer_features(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE,
-                           positive_only: bool = True) -> DataFrame:
-    """Valid offers with all 19 features at the run date, the nine GC and BC ones filled."""
-    hist = history(spark, base_dir, run_date)
-    offers = cold_start_targets(spark, base_dir, run_date)
-    offers = materialize(offer_market_features(offer_entity_features(offers, hist), hist), "offer_features")
-    profile = materialize(_profile(spark, base_dir, run_date), "price_points")
-    band = I.band_join(offers, profile)
-    comp = I.component_means(profile)
+def market_features_scoring(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Every valid offer's two market features at the run date, from all history."""
+    out = offer_market_features(valid_offers(spark, base_dir), history(spark, base_dir, run_date))
+    return out.select("catalog_item_id", *[f.lower() for f in MK.MARKET_FEATURES])
+
+
+def _with_features(offers: DataFrame, hist: DataFrame, run_date: str, features,
+                   positive_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Offers with target price and features, and the imputed ones filled, one row per offer and feature."""
+    offers = cold_start_targets(offers, hist)
+    offers = materialize(offer_market_features(offer_entity_features(offers, hist, features), hist), "offer_features")
+    profile = materialize(TJ.price_points(hist, run_date), "price_points")
     lng = I.long_features(offers, ["catalog_item_id", "material_code", "target_price"])
-    filled = I.impute_price_band(lng, band, comp, positive_only)
+    return offers, I.impute_price_band(lng, I.band_join(offers, profile), I.component_means(profile), positive_only)
+
+
+def imputed_offer_features(offers: DataFrame, hist: DataFrame, run_date: str = RUN_DATE,
+                           positive_only: bool = True) -> DataFrame:
+    """Offers with all 19 features at the run date, the nine GC and BC ones filled."""
+    offers, filled = _with_features(offers, hist, run_date, ENTITY_FEATURES, positive_only)
     wide = (filled.groupBy("catalog_item_id")
             .pivot("feature", [f.upper() for f in I.IMPUTED_FEATURES]).agg(F.first("filled")))
     wide = wide.select("catalog_item_id", *[F.col(f.upper()).alias(f) for f in I.IMPUTED_FEATURES])
@@ -170,21 +188,22 @@ def imputed_offer_features(spark: SparkSession, base_dir: str, run_date: str = R
 
 def impute_price_band(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     hist = history(spark, base_dir, run_date)
-    offers = cold_start_targets(spark, base_dir, run_date)
-    offers = materialize(offer_market_features(offer_entity_features(offers, hist, E.GC_FEATURES), hist),
-                         "offer_features")
-    profile = materialize(_profile(spark, base_dir, run_date), "price_points")
-    lng = I.long_features(offers, ["catalog_item_id", "material_code", "target_price"])
-    filled = I.impute_price_band(lng, I.band_join(offers, profile), I.component_means(profile))
+    _, filled = _with_features(valid_offers(spark, base_dir), hist, run_date, E.GC_FEATURES)
     return filled.select("catalog_item_id", "feature", "filled")
 
 
-def prepare_offers(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Null-free model inputs of every valid offer at the run date, with its model segment."""
-    rows = imputed_offer_features(spark, base_dir, run_date)
+def prepare_offers(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE, hist: DataFrame | None = None,
+                   segments: DataFrame | None = None) -> DataFrame:
+    """Null-free model inputs of every valid offer at the run date, with its model segment.
+
+    ``hist`` is the purchase history before the run date, when the caller has built it already;
+    ``segments`` (full_component_code, segment) replaces the default segment lists.
+    """
+    hist = history(spark, base_dir, run_date) if hist is None else hist
+    rows = imputed_offer_features(valid_offers(spark, base_dir), hist, run_date)
     rows = rows.withColumnsRenamed({"material_code": "full_component_code"})
     rows = LB.lookup_codes(rows, table(spark, base_dir, "component_clusters"), table(spark, base_dir, "grade_codes"))
-    segs = OF.default_segments(table(spark, base_dir, "components"))
+    segs = OF.default_segments(table(spark, base_dir, "components")) if segments is None else segments
     rows = OF.route_fallback(rows.withColumnRenamed("full_component_code", "material_code"), segs)
     rows = rows.withColumn("rating_code", C.rating_code("quality_variance"))
     out = LB.fill_defaults(rows, list(TJ.ALL_FEATURES) + ["invoice_wt"])
@@ -194,12 +213,12 @@ def prepare_offers(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE)
 
 
 def rank_offers(spark: SparkSession, base_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    t = cold_start_targets(spark, base_dir, run_date)
+    t = _targets(spark, base_dir, run_date)
     return OF.rank_offers(t, "target_price").select("catalog_item_id", F.col("_p").alias("p"), "rank")
 
 
 def _stand_in_feed(spark: SparkSession, base_dir: str, run_date: str, stamp: str) -> DataFrame:
-    t = cold_start_targets(spark, base_dir, run_date)
+    t = _targets(spark, base_dir, run_date)
     segs = OF.default_segments(table(spark, base_dir, "components"))
     ranked = OF.rank_offers(OF.route_fallback(t, segs), "target_price", rank_col="model_rank_cr")
     return OF.feed_columns(ranked.withColumn("model_prediction", F.col("_p")), stamp)

@@ -50,14 +50,20 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return assemble(stored_master(spark, base_dir)).select(*ROW_ID, "date", *ALL_FEATURES)
 
 
+def _since_window_start(df: DataFrame, split_date: str, days: int = HISTORY_DAYS) -> DataFrame:
+    """The rows that a batch from ``split_date`` on needs features for: itself and the ``days`` before it."""
+    return df.where(F.col("date") >= C.naive_timestamp(split_date) - F.make_dt_interval(F.lit(days)))
+
+
 def _history_window(df: DataFrame, split_date: str, days: int = HISTORY_DAYS) -> DataFrame:
-    split = F.lit(split_date).cast("timestamp_ntz")
-    return df.where((F.col("date") >= split - F.make_dt_interval(F.lit(days))) & (F.col("date") <= split))
+    return _since_window_start(df, split_date, days).where(F.col("date") <= C.naive_timestamp(split_date))
 
 
 def _winsorized(spark: SparkSession, base_dir: str, split_date: str, approx: bool) -> DataFrame:
-    hist = _history_window(assembled(spark, base_dir), split_date)
-    return I.winsorize(I.long_features(hist, ROW_ID, extra=["purchased_price_detail"]), approx=approx)
+    m = stored_master(spark, base_dir)
+    hist = assemble(m, families=("GC",), rows=_history_window(m, split_date))
+    long_rows = materialize(I.long_features(hist, ROW_ID, extra=["purchased_price_detail"]), "window_features")
+    return I.winsorize(long_rows, approx=approx)
 
 
 def winsorize(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
@@ -85,7 +91,8 @@ def nearest_bin(spark: SparkSession, base_dir: str, target: float = 300.0,
 
 
 def impute_binned(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    rows = assembled(spark, base_dir)
+    m = stored_master(spark, base_dir)
+    rows = materialize(assemble(m, families=("GC",), rows=_since_window_start(m, split_date)), "assembled")
     hist = I.long_features(_history_window(rows, split_date), ROW_ID, extra=["purchased_price_detail"])
     batch = I.long_features(rows.where(F.col("date") >= F.lit(split_date).cast("timestamp_ntz")), ROW_ID,
                             extra=["purchased_price_detail"])
@@ -104,10 +111,14 @@ def price_ceiling(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DA
     return LB.price_ceiling(m, start)
 
 
+def flagged_batch(master: DataFrame, split_date: str) -> DataFrame:
+    """The master rows from ``split_date`` on with their ``train_flag``."""
+    batch, start = _batch_start(master, split_date)
+    return LB.flag_trainable(batch, LB.price_ceiling(master, start))
+
+
 def flag_trainable(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    m = stored_master(spark, base_dir)
-    batch, start = _batch_start(m, split_date)
-    return LB.flag_trainable(batch, LB.price_ceiling(m, start)).select(*ROW_ID, "train_flag")
+    return flagged_batch(stored_master(spark, base_dir), split_date).select(*ROW_ID, "train_flag")
 
 
 def lookup_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +187,7 @@ FEATURE_TABLE_COLUMNS = [
 def feature_rows(master: DataFrame, clusters: DataFrame, grade_codes: DataFrame, segments: DataFrame,
                  split_date: str, impute: bool = True) -> DataFrame:
     """Feature-table rows of the batch dated on or after ``split_date``, imputed and labelled."""
-    rows = materialize(assemble(master), "assembled")
+    rows = materialize(assemble(master, rows=_since_window_start(master, split_date)), "assembled")
     split = F.lit(split_date).cast("timestamp_ntz")
     batch = rows.where(F.col("date") >= split)
     if impute:
@@ -198,14 +209,20 @@ def feature_rows(master: DataFrame, clusters: DataFrame, grade_codes: DataFrame,
     return LB.fill_defaults(batch, list(ALL_FEATURES)).select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_feature_table(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """Feature rows of the new batch appended to the stored feature table, written by month."""
+def build_feature_table(spark: SparkSession, base_dir: str, split_date: str = SPLIT_DATE, path: str | None = None,
+                        segments: DataFrame | None = None) -> DataFrame:
+    """Feature rows of the batch from ``split_date`` on, appended to the feature table at ``path``.
+
+    Rows stored from before the split date stay as they are, those from it on are replaced.
+    Returns the whole table.  Without a ``path`` a new table is made under the checkpoint folder.
+    """
     m = stored_master(spark, base_dir)
-    segments = OF.default_segments(table(spark, base_dir, "components"))
+    if segments is None:
+        segments = OF.default_segments(table(spark, base_dir, "components"))
     clusters, codes = table(spark, base_dir, "component_clusters"), table(spark, base_dir, "grade_codes")
     new = feature_rows(m, clusters, codes, segments, split_date)
-    path = os.path.join(work_dir(spark, "features"), "feature_table")
-    store.write_months(new.distinct(), path)
+    path = path or os.path.join(work_dir(spark, "features"), "feature_table")
+    store.append_from(spark, new.distinct(), path, split_date)
     return store.read_months(spark, path).drop(store.MONTH)
 
 
