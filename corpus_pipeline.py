@@ -2,6 +2,9 @@
 
 Each stage takes (spark, documents, folder) and returns the documents it keeps, with their own
 columns; the last returns the packed pieces.  ``run`` stores every stage's result before the next.
+
+A document is known by its id and text together: rows without an id are judged like any others, and
+rows that share an id but not a text are different documents.
 """
 
 from __future__ import annotations
@@ -16,33 +19,52 @@ from lotlens.llm.common import table
 from lotlens.workspace import materialize
 
 
-def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the character count of the text as it is now."""
-    out = changed.select(*docs.columns)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Id, text and one struct of all other columns, whose names then cannot clash with an operator's."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("__others"))
+
+
+def _put_back(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the text as it is now."""
+    return changed.select(*[F.col("text") if c == "text" else F.col("__others")[c].alias(c) for c in docs.columns])
+
+
+def _key():
+    """Identifies a document; rows without an id sort last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality model, fitted on the labelled ones, rejects."""
+    """Drop documents that the quality model, fitted on the labelled ones, rejects.
+
+    Without any labelled document there is nothing to judge by, and all stay.
+    """
     model = quality_model.fit(docs, table(spark, folder, "labels"))
-    return quality_model.score(docs, model).where("predicted = 1").select(*docs.columns)
+    if not model.learned:
+        return docs
+    return _put_back(quality_model.score(_set_aside(docs), model).where("predicted = 1"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents have."""
-    return _as_documents(line_dedup.drop_common_lines(docs), docs)
+    """Drop lines that ten or more documents have; ``n_chars`` counts what is left of a text."""
+    out = _put_back(line_dedup.drop_common_lines(_set_aside(docs)), docs)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.
+    """
+    groups = simhash_dedup.near_duplicates(docs.select(_key().alias("__key"), "text"), id_col="__key")
+    first = groups.where("__key = component_id").select("__key").distinct()
+    return docs.withColumn("__key", _key()).join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = decontaminate.find_leaks(docs.select(_key().alias("__key"), "text"), table(spark, folder, "benchmark"), id_col="__key")
+    return docs.withColumn("__key", _key()).join(leaks.select("__key").distinct(), "__key", "left_anti").drop("__key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

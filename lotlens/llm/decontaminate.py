@@ -24,6 +24,7 @@ SHINGLE = 5
 MAX_BITS = 23  # texts of similarity 0.8 differ in 10 of 64 bits on average, and in over 23 about once in a million
 BLOCKS = 8
 ITEMS_AT_ONCE = 50_000  # benchmark items sent to the tasks together; more take further passes
+PAIRS_AT_ONCE = 1 << 23  # window and item pairs compared together
 _BASE, _MIX = np.uint64(0x5851F42D4C957F2D), np.uint64(0x9E3779B97F4A7C15)
 _NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= MAX_BITS // BLOCKS
 
@@ -90,6 +91,18 @@ class ItemIndex:
     def _known(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
 
+    def _candidates(self, windows: np.ndarray, starts: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(start, item) of every window and item whose fingerprints differ in at most ``MAX_BITS`` bits."""
+        prints = self.prints[items]
+        # The block index: which items are close enough in at least one block.
+        close = np.zeros((len(windows), len(items)), bool)
+        for b in range(BLOCKS):
+            block = lambda x: (x >> np.uint64(8 * b)) & np.uint64(255)
+            close |= _NEAR[:, block(prints)][block(windows)]
+        rows, columns = np.nonzero(close)
+        near = np.bitwise_count(windows[rows] ^ prints[columns]) <= MAX_BITS
+        return zip(starts[rows[near]].tolist(), items[columns[near]].tolist())
+
     def find(self, text: str | None) -> list[tuple[object, int, int, float]]:
         """(item, first word, words, similarity) of the best window for each item the text holds."""
         words = _words(text)
@@ -104,19 +117,16 @@ class ItemIndex:
             for n in lengths:
                 at[n].append(i)
         for n, positions in at.items():
-            length = min(n, len(shingles))
-            near = np.add.outer(np.array(positions), np.arange(1 - length, 1)).ravel()
-            starts = np.unique(np.clip(near, 0, len(shingles) - length))
-            items = np.array(self.by_length[n])
-            windows, prints = _prints(shingles, starts, length), self.prints[items]
-            # The block index: which items are close enough in at least one block.
-            blocks = [(windows >> np.uint64(8 * b)) & np.uint64(255) for b in range(BLOCKS)]
-            close = np.zeros((len(windows), len(items)), bool)
-            for b, values in enumerate(blocks):
-                close |= _NEAR[:, (prints >> np.uint64(8 * b)) & np.uint64(255)][values]
-            for w, k in zip(*np.nonzero(close)):
-                if np.bitwise_count(windows[w] ^ prints[k]) <= MAX_BITS:
-                    item, start = int(items[k]), int(starts[w])
+            length, items, hit = min(n, len(shingles)), np.array(self.by_length[n]), np.array(positions)
+            # All windows that hold one of the shared shingles.
+            edges = np.zeros(len(shingles) + 1, np.int64)
+            np.add.at(edges, np.maximum(hit - length + 1, 0), 1)
+            np.add.at(edges, np.minimum(hit, len(shingles) - length) + 1, -1)
+            starts = np.flatnonzero(np.cumsum(edges) > 0)
+            # A stretch of the text at a time, so that very long texts need no more memory.
+            stretch = min(max(PAIRS_AT_ONCE // len(items), 64), 1 << 14)
+            for some in np.split(starts, np.flatnonzero(np.diff(starts // stretch)) + 1):
+                for start, item in self._candidates(_prints(shingles, some, length), some, items):
                     score = similarity(shingles[start:start + length], self.shingles[item])
                     if score >= self.threshold and score > best.get(item, (0, 0, -1.0))[2]:
                         best[item] = (start, length + self.shingle - 1, score)

@@ -26,6 +26,7 @@ class QualityModel:
 
     weights: np.ndarray
     bias: float
+    learned: bool = True  # False where there was no labelled text to learn from
 
 
 def train(rows: list[tuple[str | None, int]], dim: int = 8, epochs: int = 6, rate: float = 2.0, seed: int = 7) -> QualityModel:
@@ -35,7 +36,8 @@ def train(rows: list[tuple[str | None, int]], dim: int = 8, epochs: int = 6, rat
     """
     labels = np.array([int(label == 1) for _, label in rows])
     if len(set(labels.tolist())) < 2:
-        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0 if not len(labels) else (20.0 if labels[0] else -20.0))
+        bias = 0.0 if not len(labels) else (20.0 if labels[0] else -20.0)
+        return QualityModel(np.zeros(BUCKETS, np.float32), bias, learned=len(labels) > 0)
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (BUCKETS, dim)).astype(np.float32)
     output, bias = np.zeros((2, dim), np.float32), np.zeros(2, np.float32)

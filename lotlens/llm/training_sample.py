@@ -10,7 +10,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: s
                     label_col: str) -> list[tuple[str | None, object]]:
     """At most ``max_rows`` (text, label) pairs per label, chosen by a hash of the id.
 
-    ``labels`` holds ``id_col`` and ``label_col``; null labels are left out.
+    ``labels`` holds ``id_col`` and ``label_col``; null labels are left out.  Of texts that share an id
+    the smallest counts, so a repeated id cannot make the sample larger.
     """
     named = labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label")).where("__label is not null and __id is not null")
     kinds = [r[0] for r in named.select("__label").distinct().orderBy("__label").collect()]
@@ -25,5 +26,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: s
     for more in rows[1:]:
         chosen = chosen.union(more)
     texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("__text"))
-    found = texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("__id", "__text", "__label")
-    return [(r[1], r[2]) for r in sorted(found.collect(), key=lambda r: (r[0], r[1] or ""))]
+    found = (texts.join(F.broadcast(chosen.distinct()), F.col("__doc") == F.col("__id"))
+             .groupBy("__id", "__label").agg(F.min("__text").alias("__text")))
+    return [(r["__text"], r["__label"]) for r in sorted(found.collect(), key=lambda r: (r["__id"], r["__label"]))]
