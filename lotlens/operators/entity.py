@@ -36,6 +36,9 @@ GE_FEATURES = ("A_A_G_E_AP_MA3", "O_U_G_E_AP_MA3", "T_U_G_E_AP_MA1", "T_A_G_E_AP
 CR_FEATURES = ("A_A_C_R_AP_MA3", "T_A_C_R_AP_MA1", "T_P_C_R_AP_MA3", "T_P_C_R_AP_MA5", "T_A_C_R_AP_MA3")
 FAMILY_FEATURES = {"GC": GC_FEATURES, "GE": GE_FEATURES, "CR": CR_FEATURES}
 
+# Calendar blocks that series are cut into.  There are few component+rating keys, so each has very many lots.
+FAMILY_BLOCKS = {"GC": "month", "GE": "month", "CR": "day"}
+
 # Strict windows computed for scoring's full garden+component feature set.
 SCORING_WINDOWS = (1, 2, 3, 4, 5, 10, 15)
 SCORING_MEASURES = ("AP", "PD", "PQ", "IW")
@@ -108,59 +111,41 @@ def rounded_price_step(w: Window) -> Column:
 def recursive_price_step(snapshots: DataFrame) -> DataFrame:
     """d1 = round(p1), dt = round(pt - d(t-1)) per series, ties to even, over non-null prices.
 
-    The recurrence is folded per key and day: each day's steps compose into one map
-    ``x -> s*x + o[x mod 2]`` (rounding ties depend only on the parity of the
-    previous step), the maps are chained per key to find each day's entering step,
-    and each day is then replayed from it.  No task holds more than one key-day of
-    rows or one key's list of days.
+    A step is the rounded price less the step before, so steps are running sums with alternating
+    signs.  Only a price halfway between two whole numbers needs to know whether the step before was
+    odd, and the step it gives is always even.  Sums run within a key's day; what a day starts
+    from comes from a table of one row per key and day.  No task holds more than that of a key.
     """
-    rows = snapshots.where(F.col("ap").isNotNull()).withColumn("_day", F.to_date("date"))
-    days = (rows.groupBy(*_SERIES_KEYS, "_day")
-            .agg(F.array_sort(F.collect_list(F.struct("date", "ap"))).alias("_pts")))
-
-    def h(ap: Column, parity: Column) -> Column:
-        m = F.floor(ap)
-        tie = (ap - m) == F.lit(0.5)
-        return F.when(tie, m + F.pmod(m.cast("bigint") + parity, F.lit(2))).otherwise(F.rint(ap))
-
-    def par(x: Column) -> Column:
-        return F.pmod(x.cast("bigint"), F.lit(2))
-
-    ident = F.struct(F.lit(1.0).alias("s"), F.lit(0.0).alias("o0"), F.lit(0.0).alias("o1"))
-
-    def compose(acc: Column, e: Column) -> Column:
-        ap = e["ap"]
-        return F.struct((-acc["s"]).alias("s"),
-                        (-acc["o0"] + h(ap, par(F.lit(0) + acc["o0"]))).alias("o0"),
-                        (-acc["o1"] + h(ap, par(F.lit(1) + acc["o1"]))).alias("o1"))
-
-    days = days.withColumn("_map", F.aggregate("_pts", ident, compose))
-
-    def apply(x: Column, mp: Column) -> Column:
-        return mp["s"] * x + F.when(par(x) == 0, mp["o0"]).otherwise(mp["o1"])
-
-    chain0 = F.struct(F.lit(0.0).alias("x"),
-                      F.array().cast("array<struct<_day:date,x_in:double>>").alias("out"))
-    chained = (days.groupBy(*_SERIES_KEYS)
-               .agg(F.array_sort(F.collect_list(F.struct("_day", "_map"))).alias("_maps"))
-               .select(*_SERIES_KEYS, F.aggregate(
-                   "_maps", chain0,
-                   lambda acc, e: F.struct(apply(acc["x"], e["_map"]).alias("x"),
-                                           F.concat(acc["out"], F.array(F.struct(e["_day"].alias("_day"),
-                                                                                 acc["x"].alias("x_in")))).alias("out")))
-                   ["out"].alias("_ins"))
-               .select(*_SERIES_KEYS, F.inline("_ins")))
-    start0 = F.struct(F.lit(0.0).alias("x"), F.array().cast("array<struct<date:timestamp_ntz,pd:double>>").alias("out"))
-    replay = (days.join(chained, _SERIES_KEYS + ["_day"])
-              .select(*_SERIES_KEYS, F.aggregate(
-                  "_pts", F.struct(F.col("x_in").alias("x"), start0["out"].alias("out")),
-                  lambda acc, e: F.struct(F.rint(e["ap"] - acc["x"]).alias("x"),
-                                          F.concat(acc["out"], F.array(F.struct(
-                                              e["date"].alias("date"),
-                                              (F.rint(e["ap"] - acc["x"]) + F.lit(0.0)).alias("pd")))).alias("out")))
-                  ["out"].alias("_d"))
-              .select(*_SERIES_KEYS, F.inline("_d")))
-    return rows.drop("_day").join(replay, _SERIES_KEYS + ["date"])
+    day, key = [*_SERIES_KEYS, "_day"], _SERIES_KEYS
+    in_day = Window.partitionBy(*day).orderBy("date")
+    so_far, before = in_day.rowsBetween(Window.unboundedPreceding, 0), in_day.rowsBetween(Window.unboundedPreceding, -1)
+    floor = F.floor("ap")
+    tie = F.col("ap") - floor == 0.5
+    rows = (snapshots.where(F.col("ap").isNotNull()).withColumn("_day", F.to_date("date"))
+            .withColumn("_whole", F.when(tie, 0).otherwise(F.rint("ap")).cast("long"))
+            .withColumns({"_sum": F.sum("_whole").over(so_far), "_sign": F.when(F.count("*").over(so_far) % 2 == 0, 1).otherwise(-1)})
+            .withColumn("_even_at", F.last(F.when(tie, -F.col("_sum")), ignorenulls=True).over(before)))
+    # Both cases: the step before the day is even (0) or odd (1).
+    for start in (0, 1):
+        odd = F.pmod(F.col("_sum") - F.col("_whole") + F.coalesce("_even_at", F.lit(start)), F.lit(2))
+        rounded = F.when(tie, floor + F.pmod(floor + odd, F.lit(2))).otherwise(F.col("_whole"))
+        rows = rows.withColumn(f"_total{start}", F.sum(F.col("_sign") * rounded).over(so_far))
+
+    days = rows.groupBy(*day).agg(F.max_by(F.struct("_sign", "_total0", "_total1"), "date").alias("_end")).select(*day, "_end.*")
+    in_key = Window.partitionBy(*key).orderBy("_day")
+    so_far, before = in_key.rowsBetween(Window.unboundedPreceding, 0), in_key.rowsBetween(Window.unboundedPreceding, -1)
+    after_even, after_odd = F.pmod("_total0", F.lit(2)), F.pmod(F.col("_total1") + 1, F.lit(2))
+    settled = after_even == after_odd  # the day ends the same whichever way it starts
+    days = (days.withColumn("_flip", F.when(settled, 0).otherwise(after_even))
+            .withColumn("_flips", F.sum("_flip").over(so_far))
+            .withColumn("_settled", F.last(F.when(settled, after_even - F.col("_flips")), ignorenulls=True).over(before))
+            .withColumn("_odd", F.pmod(F.col("_flips") - F.col("_flip") + F.coalesce("_settled", F.lit(0)), F.lit(2)))
+            .withColumn("_turns", F.coalesce(F.sum(F.when(F.col("_sign") < 0, 1).otherwise(0)).over(before), F.lit(0)))
+            .withColumn("_side", F.when(F.col("_turns") % 2 == 0, 1).otherwise(-1))
+            .withColumn("_total", F.col("_side") * F.when(F.col("_odd") == 0, F.col("_total0")).otherwise(F.col("_total1")))
+            .select(*day, "_odd", (F.col("_side") * F.coalesce(F.sum("_total").over(before), F.lit(0))).alias("_start")))
+    step = F.col("_sign") * (F.col("_start") + F.when(F.col("_odd") == 0, F.col("_total0")).otherwise(F.col("_total1")))
+    return rows.join(days, day).select(*snapshots.columns, step.cast("double").alias("pd"))
 
 
 def strict_state(snapshots: DataFrame, features: list[Feature], price_step: str = "rounded",
@@ -198,7 +183,7 @@ def strict_state(snapshots: DataFrame, features: list[Feature], price_step: str
 
 
 def family_features(master: DataFrame, family: str, features=None, price_step: str = "rounded",
-                    unit: str = series.DEFAULT_BLOCK_UNIT, rows: DataFrame | None = None,
+                    unit: str | None = None, rows: DataFrame | None = None,
                     probes: DataFrame | None = None) -> DataFrame:
     """Every dated row with its family's features as known strictly before its date.
 
@@ -206,7 +191,9 @@ def family_features(master: DataFrame, family: str, features=None, price_step: s
     the master itself), which must carry the family's key columns and ``date``.
     ``probes`` (default: the master) are the rows whose (key, date) pairs are looked
     up; pass a cheap superset of ``rows`` when only some rows need features.
+    ``unit`` is the calendar block series are cut into (default: the family's).
     """
+    unit = unit or FAMILY_BLOCKS[family]
     fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
     k1, k2 = FAMILY_KEYS[family]
     snaps = entity_snapshots(master, (family,))
@@ -240,7 +227,7 @@ def latest_state(state: DataFrame, keys: list[str], value_cols: list[str]) -> Da
 
 
 def features_at_cutoff(history: DataFrame, family: str, features=None, price_step: str = "rounded",
-                       unit: str = series.DEFAULT_BLOCK_UNIT) -> DataFrame:
+                       unit: str | None = None) -> DataFrame:
     """Per family key (key1, key2): each feature as known after all of ``history``.
 
     ``history`` holds the rows dated before the cutoff.  A strict mean of the last n
@@ -248,6 +235,7 @@ def features_at_cutoff(history: DataFrame, family: str, features=None, price_ste
     state is built over those tails alone, and each key's latest value is found by
     an aggregate.
     """
+    unit = unit or FAMILY_BLOCKS[family]
     fs = [parse_feature(n) for n in (features or FAMILY_FEATURES[family])]
     snaps = entity_snapshots(history, (family,))
     tails = []

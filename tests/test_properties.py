@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lotlens.operators import entity as E
@@ -38,9 +41,28 @@ def test_later_rows_do_not_change_earlier_features(spark, data_root):
     assert _rows(mb, m_cols) == _rows(ma, m_cols)
 
 
-def test_features_do_not_depend_on_block_size(spark, data_root):
+@pytest.mark.parametrize("family", ["GE", "CR"])
+def test_features_do_not_depend_on_block_size(spark, data_root, family):
     master = stored_master(spark, os.path.join(data_root, "sf0.001"))
-    cols = ROW + [f.lower() for f in E.GE_FEATURES]
-    by_day = E.family_features(master, "GE", unit="day")
-    by_year = E.family_features(master, "GE", unit="year")
+    cols = ROW + [f.lower() for f in E.FAMILY_FEATURES[family]]
+    by_day = E.family_features(master, family, unit="day")
+    by_year = E.family_features(master, family, unit="year")
     assert _rows(by_day, cols) == _rows(by_year, cols)
+
+
+def test_recursive_steps_equal_a_plain_loop(spark):
+    """Many ties, several lots a day, and days that start from odd and even steps."""
+    rng = np.random.default_rng(4)
+    rows, expect = [], {}
+    for key in range(40):
+        at, step = dt.datetime(2024, 1, 1), 0.0
+        for _ in range(60):
+            at += dt.timedelta(hours=int(rng.integers(1, 20)))
+            price = float(rng.integers(0, 12) / rng.choice([1, 2, 4]))
+            step = float(np.rint(price - step))
+            rows.append(("GC", "A_A", str(key), "c", at, price))
+            expect[str(key), at] = step
+        rows.append(("GC", "A_A", str(key), "c", at + dt.timedelta(hours=1), None))
+    snaps = spark.createDataFrame(rows, "family string, slice string, key1 string, key2 string, date timestamp_ntz, ap double")
+    got = E.recursive_price_step(snaps).collect()
+    assert len(got) == len(expect) and {(r.key1, r.date): r.pd for r in got} == expect
