@@ -8,9 +8,9 @@ packs its own documents in bounded batches, so nothing is shuffled.
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotlens.llm.word_ids import WordIds
+
 ATTENTION_WEIGHT = 1 / 6144  # quadratic share of a piece's cost, for a model 1024 wide
 BATCH_SEQUENCES = 512  # sequences packed together
 CACHED_WORDS = 1_000_000
@@ -36,44 +38,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
-
-    def _add(self, word: str, ids: Iterable[int]) -> None:
-        self.rows[word] = len(self.starts)
-        self.starts.append(len(self.ids))
-        self.ids.extend(ids)
-        self.sizes.append(len(self.ids) - self.starts[-1])
-
-    def _ids(self, word: str) -> array:
-        row = self.rows[word]
-        return self.ids[self.starts[row]:self.starts[row] + self.sizes[row]]
+        self.known = WordIds()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; letters and the full stop or comma after them are encoded apart, as in a text."""
-        ends = {w: core for w in words if (core := w.rstrip(".,")) != w and core.isalpha()}
+        ends = {w: core for w in words if (core := w.rstrip(".,")) != w and _all_letters(core)}
         new = [w for w in {*ends.values(), *(w[len(core):] for w, core in ends.items()), *(w for w in words if w not in ends)}
-               if w not in self.rows]
+               if w not in self.known.rows]
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-            self._add(word, encoded.ids)
+            self.known.add(word, encoded.ids)
         for word, core in ends.items():
-            self._add(word, self._ids(core) + self._ids(word[len(core):]))
+            self.known.add(word, self.known.of(core) + self.known.of(word[len(core):]))
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.rows]
-        if len(self.rows) + len(new) > CACHED_WORDS:
-            self.clear()
+        rows = self.known.rows
+        new = [w for w in set(words) if w not in rows]
+        if len(rows) + len(new) > CACHED_WORDS:
+            self.known.clear()
             new = list(set(words))
         self._learn(new)
-        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        sizes = np.frombuffer(self.sizes, np.int64)[rows]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1]) + np.repeat(np.frombuffer(self.starts, np.int64)[rows] - ends + sizes, sizes)
-        return np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.empty(0, np.uint32)
+        return self.known.joined(words)
+
+
+def _all_letters(word: str) -> bool:
+    """Whether the tokenizer sees only letters: lower case can add marks, which it keeps with punctuation."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm import decontaminate, language_id, line_dedup, packing, quality_model, quality_rules, simhash_dedup, substring_dedup, url_rules
+from lotlens.llm import decontaminate, language_id, line_dedup, packing, phrases, piece_bpe, quality_model, quality_rules, simhash_dedup, substring_dedup, url_rules
 from lotlens.llm.common import table
 
 
@@ -83,3 +83,17 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier document has."""
     kept = substring_dedup.drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and read back from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_bpe.encode_texts(table(spark, folder, "documents"), path)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
