@@ -140,7 +140,36 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     edited[1] = "changed"
     texts = [(1, f"{pick(300)} {items[3][1].upper()} {pick(5)}"), (2, f"{pick(8)} {' '.join(edited)} {pick(8)}"), (3, pick(500)), (4, None), (5, "too short")]
     got = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 3, 300), (2, 4, 8)}
+    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 3, 300), (2, 4, 8), (5, 91, 0)}
+
+
+def test_the_block_index_finds_what_brute_force_finds():
+    rng = np.random.default_rng(8)
+    vocabulary = [f"v{k}" for k in range(2000)]
+    items = [list(rng.choice(vocabulary, int(n))) for n in rng.integers(20, 90, 400)]
+    index = decontaminate.ItemIndex([(k, " ".join(w)) for k, w in enumerate(items)], 5, 0.8)
+    wanted = found = 0
+    for k, item in enumerate(items):
+        edited = list(item)
+        edited[int(rng.integers(0, 5))] = "other"  # similarity falls to 0.8 and less in short items
+        edited[-1] = "changed"
+        score = decontaminate.similarity(decontaminate._shingles(decontaminate._codes(decontaminate._words(" ".join(edited))), 5), index.shingles[k])
+        if score >= 0.8:
+            wanted += 1
+            found += any(x[0] == k for x in index.find(f"a b c {' '.join(edited)} d e f"))
+    assert wanted > 250 and found >= 0.99 * wanted
+    # Unlike texts hardly ever meet in the index.
+    rows, _ = index.index.lookup(rng.integers(0, 2 ** 63, (500, 4), dtype=np.uint64))
+    assert len(rows) == 0
+
+
+@pytest.mark.parametrize("text", ["GELDİ.", "ΟΔΟΣ. İİ, é.", "e\u0301. ŉ, ǰ.", "don't. 3rd., a.b,"])
+def test_words_with_marks_are_tokenized_as_in_a_whole_text(text):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no tokenizers")
+    tokenizer = packing.WordTokenizer(path)
+    assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_keeps_every_token_once(docs, rows):
