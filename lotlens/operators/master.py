@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions import columns as C
@@ -318,28 +318,17 @@ def append_history(history: DataFrame, batch: DataFrame, replace: bool = True) -
     return history.unionByName(batch, allowMissingColumns=True)
 
 
-def match_keys(lots: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every lot's agent-match key: agent lots by lot number and offer date, priced
-    auction lots by e-auction number and sale date (a lot may hold both)."""
-    lh = _lot_headers(lots, headers)
+def with_match_keys(lots: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lots with ``match_keys``, the texts by which an agent's lot and an auction lot find each other.
 
-    def side(cond, number: str, date: str) -> DataFrame:
-        return (lh.where(cond & F.col(number).isNotNull())
-                .select("catalog_item_id", F.col(number).alias("lot_key"), "buying_center_id",
-                        C.iso_week(date).alias("iso_week"), C.iso_year(date).alias("iso_year"),
-                        "garden_id", "final_component_id", "grade_id"))
-
-    agents = side(F.col("buying_channel_id") == AGENT_CHANNEL, "lot_number", "offer_date")
-    auctions = side((F.col("buying_type_id") == 1) & (F.col("purchased_price") > 0), "e_auction_lot_num", "sale_date")
-    return agents.unionByName(auctions)
-
-
-def lots_to_rebuild(all_lots: DataFrame, batch_lots: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lots whose master rows a batch can change: its own lots and every stored lot
-    sharing an agent-match key with one of them (a new lot can create or break a match)."""
-    batch_keys = match_keys(batch_lots, headers).drop("catalog_item_id").distinct()
-    stored_keys = match_keys(all_lots, headers)
-    cond = on_keys(stored_keys, batch_keys, _MATCH_KEY, _NULL_SAFE)
-    linked = stored_keys.join(batch_keys, cond, "left_semi").select("catalog_item_id")
-    ids = linked.unionByName(batch_lots.select("catalog_item_id")).distinct()
-    return all_lots.join(ids, "catalog_item_id", "left_semi")
+    Agent lots have one by lot number and offer date, priced auction lots by e-auction number and sale
+    date; a lot may hold both.  Lots that ``match_agent_lots`` compares with one another share a key.
+    """
+    def key(number: str, date: str) -> Column:
+        safe = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in _NULL_SAFE]
+        parts = [C.iso_year(date).cast("string"), C.iso_week(date).cast("string"), F.col("buying_center_id").cast("string"), *safe, F.col(number)]
+        return F.concat(*[x for part in parts for x in (part, F.lit("|"))])  # null if a part is that never matches
+
+    keys = F.array(F.when(F.col("buying_channel_id") == AGENT_CHANNEL, key("lot_number", "offer_date")),
+                   F.when((F.col("buying_type_id") == 1) & (F.col("purchased_price") > 0), key("e_auction_lot_num", "sale_date")))
+    return _lot_headers(lots, headers).select(*lots.columns, F.array_compact(keys).alias("match_keys"))

@@ -17,6 +17,7 @@ from lotlens.operators import slices
 from lotlens.plans.inputs import catalogue_inputs, master_frame, table
 from lotlens.sources import store
 from lotlens.sources.tables import read_table, select_required, table_path, check_required
+from lotlens.streaming.late_rows import LateRowMonitor
 from lotlens.workspace import work_dir
 
 # The run date used when a job needs one and the caller gives none.
@@ -199,9 +200,13 @@ def append_history(spark: SparkSession, base_dir: str, split_date: str = DEFAULT
 def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master rows taken in arrival order (calendar day of the lot's updated_at) that
     arrive at or before the high-water mark of earlier days, or without a date."""
-    from lotlens.streaming.late_rows import LateRowMonitor
     lots = _lots(spark, base_dir).select("catalog_item_id", F.to_date("updated_at").alias("arrival_day")).distinct()
+    run = work_dir(spark, "late_rows")
+    arrived, checkpoint = os.path.join(run, "arrived"), os.path.join(run, "checkpoint")
     rows = master_frame(spark, base_dir).join(lots, "catalog_item_id", "left")
-    monitor = LateRowMonitor(spark, work_dir(spark, "late_rows"))
-    monitor.process(rows, "arrival_day", 0, ["catalog_item_id", "purchase_flag", "competitor_id", "date"])
+    rows.write.parquet(arrived)
+    monitor = LateRowMonitor(spark, run)
+    # All files make one batch, in which the rows' arrival days keep them in order.
+    monitor.watch(arrived, rows.schema, "arrival_day", ["catalog_item_id", "purchase_flag", "competitor_id", "date"], checkpoint,
+                  max_files_per_batch=100_000).awaitTermination()
     return monitor.side_table()

@@ -214,7 +214,8 @@ def build_feature_table(spark: SparkSession, base_dir: str, split_date: str = SP
     """Feature rows of the batch from ``split_date`` on, appended to the feature table at ``path``.
 
     Rows stored from before the split date stay as they are, those from it on are replaced.
-    Returns the whole table.  Without a ``path`` a new table is made under the checkpoint folder.
+    A run without new rows leaves the table as it is.  Returns the whole table.  Without a ``path`` a new
+    table is made under the checkpoint folder.
     """
     m = stored_master(spark, base_dir)
     if segments is None:
@@ -223,12 +224,12 @@ def build_feature_table(spark: SparkSession, base_dir: str, split_date: str = SP
     new = feature_rows(m, clusters, codes, segments, split_date)
     path = path or os.path.join(work_dir(spark, "features"), "feature_table")
     store.append_from(spark, new.distinct(), path, split_date)
-    return store.read_months(spark, path).drop(store.MONTH)
+    return store.read_months(spark, path).drop(store.MONTH) if store.exists(spark, path) else new.limit(0)
 
 
 def sink_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct feature rows written by month with dynamic overwrite, then read back."""
-    rows = assembled(spark, base_dir).distinct()
+    rows = assemble_features(spark, base_dir).distinct()
     path = os.path.join(work_dir(spark, "sink"), "features")
     store.write_months(rows, path)
     return store.read_months(spark, path).select(*ROW_ID, "date", store.MONTH)

@@ -18,6 +18,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lotlens.functions.columns import naive_timestamp
 from lotlens.operators.joins import small
@@ -63,8 +65,9 @@ class LateRowMonitor:
     def process(self, rows: DataFrame, arrival_col: str, call_id: int, columns: list[str]) -> None:
         """Check one call's rows against the stored mark, write its late rows, then advance the mark."""
         prior = self.mark(before_call=call_id)
-        late = late_rows(rows, arrival_col, self.date_col, prior)
-        (late.select(*columns, "high_water", "reason").distinct()
+        # Only rows that are equal in all columns are repeats.
+        late = late_rows(rows.distinct(), arrival_col, self.date_col, prior)
+        (late.select(*columns, "high_water", "reason")
          .withColumn("call_id", F.lit(call_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("call_id").parquet(self.side_path))
@@ -74,5 +77,14 @@ class LateRowMonitor:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("call_id").parquet(self.state_path))
 
+    def watch(self, folder: str, schema: StructType, arrival_col: str, columns: list[str], checkpoint: str,
+              max_files_per_batch: int = 1000) -> StreamingQuery:
+        """Check the files that are new in ``folder`` since the last call, in the order in which they arrived."""
+        def check(batch: DataFrame, batch_id: int) -> None:
+            self.process(batch, arrival_col, batch_id, columns)
+
+        return (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_batch)).parquet(folder)
+                .writeStream.foreachBatch(check).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
     def side_table(self) -> DataFrame:
         return self.spark.read.parquet(self.side_path).drop("call_id")

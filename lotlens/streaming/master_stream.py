@@ -2,10 +2,9 @@
 
 Delivered files are read as a file stream with the declared catalogue schema.
 Each micro-batch is folded into the stored lots and master by
-``MasterStore.load``, which replaces the rows of every lot the batch can affect,
-so a micro-batch replayed after a failure leaves the tables as they were.  The
-stream's checkpoint records which files are done, so a restart resumes where it
-stopped.
+``MasterStore.load`` under the stream's and the batch's own name, so a micro-batch
+replayed after a failure is loaded once.  The stream's checkpoint records which
+files are done, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -36,8 +35,10 @@ def start_master_stream(spark: SparkSession, src: M.CatalogueInputs, delta_folde
     target = MasterStore(spark, store_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # The id stays the same as long as the stream restarts from its checkpoint.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not batch.isEmpty():
-            target.load(src, batch)
+            target.load(src, batch, f"{stream}-{batch_id}")
 
     writer = (read_deltas(spark, delta_folder, max_files_per_batch).writeStream
               .foreachBatch(fold).option("checkpointLocation", checkpoint))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from lotlens import schemas
 from lotlens.ml import models as ML
 from lotlens.operators.quantiles import exact_quantiles
-from lotlens.plans import model_jobs, training_jobs
+from lotlens.plans import loads, model_jobs, training_jobs
+from lotlens.plans.inputs import catalogue_inputs, master_frame
 from lotlens.sources import store, tables
 from lotlens.sources.history import EmptyInputError, scan_offers
 from lotlens.streaming.entity_stream import EntityFeatureStream
+from lotlens.streaming.late_rows import LateRowMonitor
 
 ROWS = "id int, date timestamp_ntz, v double"
 
@@ -47,6 +49,50 @@ def test_a_batch_from_mid_month_keeps_earlier_rows(spark, folder):
         assert stored(spark, path) == [(1, day(1, 5), 1.0), (2, day(2, 3), 2.0), (5, day(2, 15), 5.0), (6, day(4, 1), 6.0)]
 
 
+def test_an_empty_batch_changes_nothing(spark, folder):
+    path = os.path.join(folder, "features")
+    none = spark.createDataFrame([], ROWS)
+    store.append_from(spark, none, path, "2024-01-01")
+    assert not store.exists(spark, path)
+    rows = [(1, day(1, 5), 1.0), (2, day(2, 3), 2.0)]
+    store.append_from(spark, spark.createDataFrame(rows, ROWS), path, "2024-01-01")
+    store.append_from(spark, none, path, "2024-01-01")
+    assert stored(spark, path) == rows
+
+
+def test_a_load_stopped_at_any_write_equals_a_full_build(spark, sf0001, folder, monkeypatch):
+    src = catalogue_inputs(spark, sf0001)
+    early = F.col("updated_at") < F.lit("2022-06-10").cast("timestamp_ntz")
+    # Lots of the second delivery were first delivered with another garden, and so with other match partners.
+    first = src.lot_details.where(early | (F.col("catalog_item_id") % 3 == 0)).withColumn(
+        "garden_id", F.when(early, F.col("garden_id")).otherwise(F.lit(10417).cast("long")))
+    target = loads.MasterStore(spark, folder)
+    target.load(src, first, "first")
+    for module, step in ((loads.M, "build_master"), (loads.files, "mark")):
+        with monkeypatch.context() as m:
+            m.setattr(module, step, lambda *a, **k: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                target.load(src, src.lot_details.where(~early), "second")
+    for _ in range(2):  # the second call finds the delivery loaded
+        target.load(src, src.lot_details.where(~early), "second")
+    whole = master_frame(spark, sf0001).select(*target.master().columns)
+    assert sorted(map(str, target.master().collect())) == sorted(map(str, whole.collect()))
+    assert target.lots().count() == src.lot_details.distinct().count()
+
+
+def test_late_rows_keep_purchases_that_differ_in_quantity_only(spark, folder):
+    rows = [(1, day(3, 1), 5.0, 1), (2, day(1, 9), 5.0, 2), (2, day(1, 9), 7.0, 2), (2, day(1, 9), 7.0, 2), (3, None, 1.0, 2),
+            (4, day(4, 1), 1.0, 3), (5, day(3, 1), 1.0, 3), (6, day(3, 20), 1.0, 4)]
+    frame = spark.createDataFrame(rows, "id int, date timestamp_ntz, quantity double, arrived int")
+    late = [(2, day(1, 9), day(3, 1), "late")] * 2 + [(3, None, day(3, 1), "null_date"), (5, day(3, 1), day(3, 1), "late"), (6, day(3, 20), day(4, 1), "late")]
+    monitor = LateRowMonitor(spark, os.path.join(folder, "state"))
+    # Files arrive in two waves, and the stream starts anew for each.
+    for wave in ("arrived < 3", "arrived >= 3"):
+        frame.where(wave).write.mode("append").parquet(os.path.join(folder, "files"))
+        monitor.watch(os.path.join(folder, "files"), frame.schema, "arrived", ["id", "date"], os.path.join(folder, "checkpoint")).awaitTermination()
+    assert sorted(map(tuple, monitor.side_table().collect()), key=str) == sorted(late, key=str)
+
+
 def test_a_change_stopped_between_staging_and_overwrite_is_finished_first(spark, folder):
     path = os.path.join(folder, "lots")
     store.upsert_by_key(spark, spark.createDataFrame([(1, day(1, 5), 1.0), (2, day(2, 3), 2.0)], ROWS), path, key="id")
