@@ -11,32 +11,88 @@ one long fixed wording, which is returned beside the phrases on it.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.llm.common import ascii_lower
 from lotlens.workspace import materialize
 
 UNKNOWN_LANGUAGE = "und"
-PIECE_ENDS = "[.,;:!?\\x0A-\\x0D]"
+PIECE_ENDS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
+_NO_WORDS = PIECE_ENDS + SPACES
+BYTES_AT_ONCE = 1 << 24  # text counted together
 SCORE_SCALE = 1_000_000
 TOP_SHARDS = 64  # parts of a language that are cut to its first phrases before they meet
+# Kind of each byte: 0 in a word, 1 between words, 2 between pieces; and A-Z in lower case.
+_KIND = np.array([2 if b in PIECE_ENDS else int(b in SPACES) for b in range(256)], np.uint8)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def count_edges(text: bytes, longest: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """(node, last word, count) of the distinct runs that start at each word of a UTF-8 text."""
+    raw = np.frombuffer(text, np.uint8)
+    kind = _KIND[raw]
+    edge = np.diff(np.concatenate([[0], kind == 0, [0]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[raw[kind == 0]]))
+    coded = words.dictionary_encode()
+    codes, n_codes = coded.indices.to_numpy().astype(np.int64) + 1, len(coded.dictionary) + 1
+    run, top = codes, n_codes
+    for k in range(1, longest):
+        following = np.zeros_like(codes)
+        following[:-k] = np.where(piece[k:] == piece[:-k], codes[k:], 0)
+        if top * n_codes >= 1 << 63:
+            found, run = np.unique(run, return_inverse=True)
+            top = len(found)
+        run, top = run * n_codes + following, top * n_codes
+    _, first, counts = np.unique(run, return_index=True, return_counts=True)
+    parts = []
+    for k in range(longest):
+        at = np.minimum(first + k, len(piece) - 1)
+        parts.append(words.take(pa.array(at, mask=(first + k > at) | (piece[at] != piece[first]))))
+    return pc.binary_join_element_wise(*parts[:-1], " ", null_handling="skip"), parts[-1], counts
 
 
 def edges(docs: DataFrame, longest: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, gram, size, count): the run of up to ``longest`` words from every word on.
+    """(lang, node, last, count): every run of ``longest`` words as the node it starts with and its last word.
 
-    Runs are shorter only where their piece of text ends.  Words of a run are joined by a space.
+    Where a piece of text ends, ``node`` is what is left and ``last`` is null.  Words are joined by a space.
+    Each task counts a few megabytes of text at a time, so frequent runs are few rows when they are dealt by node.
     """
-    pieces = F.explode(F.split(ascii_lower(F.col(text_col)), PIECE_ENDS))
-    rows = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), pieces.alias("piece"))
-    words = F.filter(F.split("piece", "[ \\t]+"), lambda w: w != "")
-    rows = rows.select("lang", words.alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.size("words"))
-    runs = F.transform(starts, lambda i: F.array_join(F.slice("words", i, longest), " "))
-    return (rows.select("lang", F.explode(runs).alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("count"))
-            .withColumn("size", _size("gram")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[bytes]] = defaultdict(list)
+        size = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, texts in held.items():
+                text = b"\n".join(texts)  # a line feed ends a piece
+                if text.strip(_NO_WORDS):
+                    node, last, counts = count_edges(text, longest)
+                    for at in range(0, len(counts), 100_000):
+                        part = slice(at, at + 100_000)
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts[part])), node[part], last[part], pa.array(counts[part], pa.int64())],
+                                                         names=["lang", "node", "last", "count"])
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held[lang].append(text.as_py() or b"")
+                size += len(held[lang][-1])
+                if size >= BYTES_AT_ONCE:
+                    yield from counted()
+                    held.clear()
+                    size = 0
+        yield from counted()
+
+    texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("binary"))
+    return (texts.mapInArrow(run, "lang string, node string, last string, count long").repartition("lang", "node")
+            .groupBy("lang", "node", "last").agg(F.sum("count").alias("count")))
 
 
 def _size(gram: str) -> Column:
@@ -56,8 +112,15 @@ def frequent_runs(found: DataFrame, longest: int, min_count: int) -> DataFrame:
     """(lang, gram, size, count) of every run of 1 to ``longest`` words found ``min_count`` times or more,
     and of the empty run, which all words go out from: its count is the number of words.
     """
-    rows = found.select("lang", "gram", "size", "count", F.lit(False).alias("done"))
-    for size in range(longest, 0, -1):
+    # A node's edges lie in one partition.  Their running sum ends with the flow out of the node.
+    edges_of_node = Window.partitionBy("lang", "node").orderBy("last")
+    edge = F.struct(F.concat_ws(" ", "node", "last").alias("gram"), F.lit(longest).alias("size"), "count", F.lit(True).alias("done"))
+    node = F.struct(F.col("node").alias("gram"), _size("node").alias("size"), F.col("flow").alias("count"), F.lit(False).alias("done"))
+    out = F.array(F.when(F.col("last").isNotNull() & (F.col("count") >= min_count), edge), F.when(F.col("next").isNull(), node))
+    rows = (found.withColumns({"flow": F.sum("count").over(edges_of_node.rowsBetween(Window.unboundedPreceding, 0)),
+                               "next": F.lead("count").over(edges_of_node)})
+            .select("lang", F.inline(F.array_compact(out))))
+    for size in range(longest - 1, 0, -1):
         # Runs of this size are complete now; their counts flow back to the runs that they go on from.
         flow = F.struct(_first_words("gram", size - 1).alias("gram"), F.lit(size - 1).alias("size"), "count", F.lit(False).alias("done"))
         run = F.struct("gram", "size", "count", F.lit(True).alias("done"))
@@ -99,19 +162,22 @@ def wordings(chains: DataFrame) -> DataFrame:
     return chains.groupBy("lang", "end").agg(ordered.alias("found")).select("lang", text.alias("wording"), (F.size("found") + _size("end")).alias("words"))
 
 
-def _scored(runs: DataFrame) -> DataFrame:
-    """Every phrase with the counts and score of its weakest cut."""
-    cuts = runs.where("size > 1").withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    cuts = cuts.withColumn("left", _first_words("gram", F.col("cut"))).withColumn("right", _after("gram", F.col("left")))
-    for part, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(runs.select("lang", F.col("gram").alias(part), F.col("count").alias(name)), ["lang", part])
+def _scored(phrases: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``phrases`` among all ``runs``, with the counts and score of their weakest cut."""
+    def part(name: str, count: str) -> DataFrame:
+        return runs.select("lang", F.col("gram").alias(name), F.col("count").alias(count))
+
+    left = _first_words("gram", F.col("cut"))
+    cuts = phrases.select("lang", "gram", "size", "count", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
+    cuts = cuts.withColumn("left", left).join(part("left", "l"), ["lang", "left"]).drop("left")
+    cuts = cuts.withColumn("right", _after("gram", left)).join(part("right", "r"), ["lang", "right"]).drop("right")
     a, l, r = (F.col(c).cast("decimal(16,0)") for c in ("count", "l", "r"))  # products have up to 38 digits
     score = F.call_function("div", a * a * F.lit(SCORE_SCALE).cast("decimal(7,0)"), l * r)
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r"))
     return cuts.groupBy("lang", "gram", "size", "count").agg(weakest.alias("w")).select("lang", "gram", "size", "count", "w.*")
 
 
-def _inside_longer(runs: DataFrame, longest: int) -> DataFrame:
+def _inside_longer(runs: DataFrame) -> DataFrame:
     """(lang, gram, longer): the count of the most frequent phrase that is one word longer.
 
     No other longer phrase can be more frequent than one of these.
@@ -135,8 +201,8 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, inside_
     A null text is empty, and a null language is ``und``.  Repeated rows count as often as they occur.
     """
     runs = materialize(frequent_runs(edges(docs, longest, text_col, lang_col), longest, min_count), "frequent_runs")
-    scored = _scored(runs).join(_inside_longer(runs, longest), ["lang", "gram"], "left")
-    free = scored.where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("count"), F.lit(True)))
+    found = runs.where("size > 1").join(_inside_longer(runs), ["lang", "gram"], "left")
+    free = _scored(found.where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("count"), F.lit(True))), runs)
     best_first = [F.col("score").desc(), F.col("count").desc(), F.col("gram")]
     shard = F.pmod(F.xxhash64("gram"), F.lit(TOP_SHARDS))
     for keys in (["lang", "shard"], ["lang"]):

@@ -63,4 +63,4 @@ def test_an_empty_table_has_no_phrases(spark):
 def test_scores_stay_exact_beyond_64_bits(spark):
     big = 10**13
     runs = spark.createDataFrame([("en", "a b", 2, big - 1), ("en", "a", 1, big), ("en", "b", 1, big + 3)], "lang string, gram string, size int, count long")
-    assert phrases._scored(runs).first()["score"] == 10**6 * (big - 1)**2 // (big * (big + 3))
+    assert phrases._scored(runs.where("size > 1"), runs).first()["score"] == 10**6 * (big - 1)**2 // (big * (big + 3))
