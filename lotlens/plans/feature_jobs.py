@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions import columns as C
+from lotlens.operators import delivered as D
 from lotlens.operators import entity as E
 from lotlens.operators import market as MK
 from lotlens.operators import series
 from lotlens.plans.inputs import stored_master as master_frame
+from lotlens.plans.inputs import table
 
 ROW_ID = ["catalog_item_id", "purchase_flag", "competitor_id", "date"]
 
@@ -69,6 +71,25 @@ def component_rating_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return _family(spark, base_dir, "CR")
 
 
+# One mean price of each family, whose stored and known values are compared.
+COMPARED_FEATURES = {"gc": "A_A_G_C_AP_MA2", "ge": "A_A_G_E_AP_MA3", "cr": "A_A_C_R_AP_MA3"}
+
+
+def delivered_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beside each row's stored mean prices, what they would have been from the lots delivered before its date.
+
+    Where the two differ, a model is trained on prices that it will not have when it scores.
+    """
+    master = master_frame(spark, base_dir)
+    delivered = table(spark, base_dir, "lot_details").groupBy("catalog_item_id").agg(F.min("updated_at").alias("delivered_at"))
+    rows = D.with_known_means(master.join(delivered, "catalog_item_id", "left"),
+                              {f"known_{k}": name for k, name in COMPARED_FEATURES.items()})
+    for family, name in zip(("GC", "GE", "CR"), COMPARED_FEATURES.values()):
+        rows = E.family_features(master, family, [name], rows=rows)
+    compared = [c for k, name in COMPARED_FEATURES.items() for c in (F.col(name.lower()).alias(f"stored_{k}"), f"known_{k}")]
+    return rows.select(*ROW_ID, *compared)
+
+
 def _default_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return MK.market_series(MK.market_rollup(master_frame(spark, base_dir)))
 
