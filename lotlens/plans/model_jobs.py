@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import columns as C
 from lotlens.ml import models as ML
+from lotlens.operators import drift
 from lotlens.operators import labels as LB
 from lotlens.operators import offers as OF
 from lotlens.operators.ordering import fold_of, global_sequence
@@ -236,3 +237,33 @@ def score_and_rank_offers_quality(spark: SparkSession, base_dir: str, run_date:
             .join(sold, "catalog_item_id").join(plain, "catalog_item_id", "left"))
     return ML.prediction_errors(lots, "sold_price", "channel", {
         "mape": "model_prediction", "last_price_mape": "target_price", "component_mape": "component_mean"})
+
+
+def _model_inputs(rows: DataFrame, offered: bool) -> DataFrame:
+    """One row per lot and input of its channel's model, as they are before nulls are filled."""
+    def inputs(channel: str):
+        return F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), 6).alias("value"))
+                         for c in ML.CHANNEL_INPUTS[channel]])
+
+    per_channel = F.when(F.col("channel") == C.AUCTION, inputs(C.AUCTION)).otherwise(inputs(C.PRIVATE))
+    return rows.select("channel", F.lit(offered).alias("offered"), F.inline(per_channel))
+
+
+def feature_drift(spark: SparkSession, base_dir: str, run_date: str = OJ.RUN_DATE) -> DataFrame:
+    """Per channel and model input: how unlike past sales the offered lots are.
+
+    A large distance, or many more nulls than in the past, means that the model is asked about lots of a kind it has
+    not learned from.
+    """
+    master = stored_master(spark, base_dir)
+    hist = OJ.before(master, run_date)
+    offers = OJ.offer_entity_features(OJ.valid_offers(spark, base_dir), hist)
+    offers = OJ.offer_market_features(offers, hist).withColumnRenamed("material_code", "full_component_code")
+    clusters, codes = table(spark, base_dir, "component_clusters"), table(spark, base_dir, "grade_codes")
+    past = _model_inputs(LB.lookup_codes(TJ.assemble(master, rows=hist), clusters, codes), False)
+    found = drift.distribution_drift(past.union(_model_inputs(LB.lookup_codes(offers, clusters, codes), True)),
+                                     ["channel", "feature"])
+    every_input = spark.createDataFrame([(channel, c) for channel, names in ML.CHANNEL_INPUTS.items() for c in names],
+                                        "channel string, feature string")
+    return (every_input.join(found, ["channel", "feature"], "left").fillna(0, ["past_rows", "offer_rows"])
+            .select("channel", "feature", "past_rows", "offer_rows", "past_null", "offer_null", "distance"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions import columns as C
+from lotlens.operators import demand
 from lotlens.operators import entity as E
 from lotlens.operators import impute as I
 from lotlens.operators import labels as LB
@@ -127,6 +128,11 @@ def lookup_codes(spark: SparkSession, base_dir: str) -> DataFrame:
                            table(spark, base_dir, "grade_codes")).select(*ROW_ID, "cluster", "code")
 
 
+def derive_segments(spark: SparkSession, base_dir: str, run_date: str = "2024-07-01") -> DataFrame:
+    """Segment lists from our own purchases; pass them as ``segments`` to training and scoring."""
+    return demand.derive_segments(stored_master(spark, base_dir), table(spark, base_dir, "components"), run_date)
+
+
 def keep_own_components(spark: SparkSession, base_dir: str) -> DataFrame:
     m = stored_master(spark, base_dir)
     return LB.keep_own_components(assemble(m), m).select(*ROW_ID, "full_component_code")
