@@ -38,13 +38,17 @@ def flag_trainable(rows: DataFrame, ceilings: DataFrame) -> DataFrame:
             .drop("ceiling"))
 
 
+def lookup_grade_codes(rows: DataFrame, grade_codes: DataFrame) -> DataFrame:
+    """Attach code (by exact component_grade key)."""
+    gc = small(grade_codes.groupBy(F.col("key").alias("_key")).agg(F.min("code").alias("code")))
+    return (rows.withColumn("_key", C.joined_key("full_component_code", "grade_code"))
+            .join(gc, "_key", "left").drop("_key"))
+
+
 def lookup_codes(rows: DataFrame, clusters: DataFrame, grade_codes: DataFrame) -> DataFrame:
     """Attach cluster (by exact component code) and code (by exact component_grade key)."""
     cl = small(clusters.groupBy("full_component_code").agg(F.min("cluster").alias("cluster")))
-    gc = small(grade_codes.groupBy(F.col("key").alias("_key")).agg(F.min("code").alias("code")))
-    return (rows.join(cl, "full_component_code", "left")
-            .withColumn("_key", C.joined_key("full_component_code", "grade_code"))
-            .join(gc, "_key", "left").drop("_key"))
+    return lookup_grade_codes(rows.join(cl, "full_component_code", "left"), grade_codes)
 
 
 def keep_own_components(rows: DataFrame, master: DataFrame) -> DataFrame:
