@@ -26,11 +26,13 @@ def _gc_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def moving_avg_strict(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """Strict mean of the last n non-null snapshot prices; snapshots without a price keep the previous mean."""
-    snaps = _gc_snapshots(spark, base_dir)
+    # Most garden+component keys have few lots a month; a year's block needs fewer rows of the blocks before.
+    unit = E.LOOKUP_BLOCKS["GC"]
+    snaps = E.block_snapshots(master_frame(spark, base_dir), "GC", unit)
     f = E.Feature(f"MA{n}", "", "GC", "AP", n)
     keys = ["family", "slice", "key1", "key2"]
     priced = series.halo_window(snaps.where(F.col("ap").isNotNull()), keys, "date", ["ap"], n - 1,
-                                lambda w: [series.strict_mean("ap", w, f.n).alias("ma_ap")])
+                                lambda w: [series.strict_mean("ap", w, f.n).alias("ma_ap")], unit=unit)
     unpriced = snaps.where(F.col("ap").isNull()).select(*keys, "date")
     carried = series.blocked_asof(priced.select(*keys, "date", "ma_ap"), unpriced, keys, "date", ["ma_ap"],
                                   latest_row=True)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lotlens.operators import entity as E
+from lotlens.operators import series
 
 SCHEMA = ("catalog_item_id long, date timestamp_ntz, garden_name string, full_component_code string, quality_variance string, "
           "purchase_flag string, channel string, purchased_price_detail double, purchased_quantity_detail double, invoice_wt double")
@@ -59,3 +60,24 @@ def test_lots_are_shuffled_once_and_never_joined(spark, lots, capsys):
     E.family_features(spark.createDataFrame(lots, SCHEMA), "GC").explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") <= 3
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_snapshots_expand_lots_to_slices_after_the_shuffle(spark, lots, capsys):
+    plan = _plan(E.entity_snapshots(spark.createDataFrame(lots, SCHEMA), ("GC", "CR")), capsys)
+    assert plan.index("Generate explode(") < plan.index("Exchange")  # the last step comes first
+
+
+def test_windows_use_the_blocks_that_rows_lie_in(spark, lots, capsys):
+    snaps = E.block_snapshots(spark.createDataFrame(lots, SCHEMA), "GC", "year")
+
+    def shuffles(rows):
+        means = series.halo_window(rows, ["family", "slice", "key1", "key2"], "date", ["ap"], 1,
+                                   lambda w: [series.strict_mean("ap", w, 2).alias("mean")], unit="year")
+        return _plan(means, capsys).count("Exchange hashpartitioning")
+
+    assert shuffles(snaps) < shuffles(snaps.drop(series.BLOCK))
