@@ -32,3 +32,19 @@ def test_copies_of_a_lot_are_one_lot_to_agent_matching(spark):
     assert links(agent, auction, auction, agent) == [(1, 2, 40.0)]
     # The same price and quantity, but in other columns: not a copy.
     assert links(agent, auction, (2, 20, 5, 6, None, "L1", "L1", day, None, None, 9.0)) == []
+
+
+def test_lookups_by_the_same_key_share_one_shuffle(spark):
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3)] + [dt.datetime(2024, 3, 1)]
+    rows = spark.createDataFrame([("b", "c", d) for d in days] + [(None, "c", days[2]), ("b", None, days[2])],
+                                 "buying_center_code string, full_component_code string, date timestamp_ntz")
+    one = spark.createDataFrame([("c", days[0], 1.0), ("c", days[1], 2.0)], "full_component_code string, date timestamp_ntz, x double")
+    two = spark.createDataFrame([("b", "c", days[1], 7.0)],
+                                "buying_center_code string, full_component_code string, date timestamp_ntz, y double")
+    out = series.look_up(rows, [series.latest_lookup(one, ["full_component_code"], ["x"], rows),
+                                series.latest_lookup(two, ["buying_center_code", "full_component_code"], ["y"], rows)])
+    assert _plan(out).count("REPARTITION_BY_COL") == 1
+    assert sorted(map(str, out.collect())) == sorted(str(r) for r in spark.createDataFrame(
+        [("b", "c", days[0], None, None), ("b", "c", days[1], 1.0, None), ("b", "c", days[2], 2.0, 7.0),
+         ("b", "c", days[3], 2.0, 7.0), (None, "c", days[2], 2.0, None), ("b", None, days[2], None, None)],
+        "buying_center_code string, full_component_code string, date timestamp_ntz, x double, y double").collect())
