@@ -48,3 +48,15 @@ def test_lookups_by_the_same_key_share_one_shuffle(spark):
         [("b", "c", days[0], None, None), ("b", "c", days[1], 1.0, None), ("b", "c", days[2], 2.0, 7.0),
          ("b", "c", days[3], 2.0, 7.0), (None, "c", days[2], 2.0, None), ("b", None, days[2], None, None)],
         "buying_center_code string, full_component_code string, date timestamp_ntz, x double, y double").collect())
+
+
+def test_features_at_cutoff_shuffle_sales_and_then_only_the_last_ones(spark):
+    def sale(day, price, weight=1.0):
+        return ("g", "c", "+", dt.datetime(2023 + day // 300, 1, 1) + dt.timedelta(days=day % 300), "T", "Auction", price, 2.0, weight)
+
+    sales = spark.createDataFrame([sale(1, 10.0), sale(2, 12.5), sale(301, 20.0), sale(302, None, 5.0)], SALES)
+    names = ["A_A_G_C_AP_MA2", "T_A_G_C_PD_MA3", "A_A_G_C_AP_MA4", "A_A_G_C_IW_MA2", "T_P_G_C_AP_MA1"]
+    out = E.features_at_cutoff(sales, "GC", names)
+    assert _plan(out).count("Exchange") == 2
+    # Price steps are 10, 2 (2.5 to even) and 8 (7.5 to even); the last snapshot has a weight but no price.
+    assert [tuple(r) for r in out.collect()] == [("g", "c", 16.25, 20.0 / 3, None, 3.0, None)]
