@@ -3,7 +3,7 @@
 Encoding keeps an agenda of adjacent symbol pairs that form a piece.  The pair of the best score, the
 leftmost of equals, is merged first, until none is left.  Pieces hold spaces only at their start, so
 nothing merges across the end of a word: each distinct word is encoded once, and a text's ids are those of its
-words in a row.  New words are checked against the sentencepiece library in the Arrow batch they come in.
+words in a row.  Short words, which most are, keep their agenda as a plain list, long ones as a heap.  New words are checked against the sentencepiece library in the Arrow batch they come in.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 SPACE = "▁"  # stands for a space inside pieces
 CACHED_WORDS = 1_000_000
+SHORT_WORD = 32  # characters up to which searching a list is faster than keeping a heap
+NO_PIECE = float("inf")
 IDS_AT_ONCE = 1 << 20  # ids returned together
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 
@@ -40,6 +42,8 @@ class PieceEncoder:
         special = (lib.is_control, lib.is_unknown, lib.is_byte, lib.is_unused)
         # Score and id of every piece; the agenda takes the smallest first.
         self.pieces = {lib.id_to_piece(i): (-lib.get_score(i), i) for i in range(lib.get_piece_size()) if not any(f(i) for f in special)}
+        self.order = {piece: first for piece, (first, _) in self.pieces.items()}
+        self.ids = {piece: i for piece, (_, i) in self.pieces.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces) or lib.normalize("ﬁ  b ") != f"{SPACE}ﬁ{SPACE * 2}b{SPACE}":
             raise ValueError(f"{model_path}: pieces must not cross words, and texts must be taken as they are")
@@ -47,6 +51,26 @@ class PieceEncoder:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word."""
+        symbols = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+        ids = list(map(self.ids.get, symbols))
+        if None in ids:  # no piece: its bytes
+            ids = [i for s, found in zip(symbols, ids) for i in ((found,) if found is not None else [self.bytes[b] for b in s.encode()])]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        order, symbols = self.order.get, list(word)
+        agenda = [order(a + b, NO_PIECE) for a, b in zip(word, word[1:])]  # of each symbol with the next one
+        while agenda and (first := min(agenda)) != NO_PIECE:
+            i = agenda.index(first)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = order(symbols[i] + symbols[i + 1], NO_PIECE)
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + symbols[i], NO_PIECE)
+        return symbols
+
+    def _merge_long(self, word: str) -> list[str]:
         pieces, n = self.pieces, len(word)
         symbols: list[str] = list(word)  # a merged symbol lies at its first character; the others are empty
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -71,21 +95,17 @@ class PieceEncoder:
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            found = pieces.get(symbol)
-            ids.extend((found[1],) if found else [self.bytes[b] for b in symbol.encode()])
-        return ids
+        return [s for s in symbols if s]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words and check them; should the library differ, its ids count."""
         # After a line feed the library adds no space of its own; the feed's two ids are cut off again.
-        expected = self.library.encode(["\n" + w.replace(SPACE, " ") for w in words], num_threads=1) if words else ()
-        for word, (_, _, *right) in zip(words, expected):
-            ids = self.merge(word)
-            if ids != right:
+        expected = self.library.encode(["\n" + w.replace(SPACE, " ") for w in words], num_threads=1) if words else []
+        expected = [ids[2:] for ids in expected]
+        for word, right in zip(words, expected):
+            if (ids := self.merge(word)) != right:
                 log.warning("the library encodes %r otherwise: %s, not %s", word[:100], right[:20], ids[:20])
-            self.known.add(word, right)
+        self.known.add_all(words, expected)
 
     def learn(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all of them known from here on."""

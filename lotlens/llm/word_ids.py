@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
@@ -24,6 +25,14 @@ class WordIds:
         self.ids.extend(ids)
         self.sizes.append(len(self.ids) - self.starts[-1])
 
+    def add_all(self, words: list[str], ids: list[list[int]]) -> None:
+        """Add distinct new words with the ids of each."""
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.rows.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
+        self.starts.frombytes((np.cumsum(sizes) - sizes + len(self.ids)).tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+        self.ids.extend(chain.from_iterable(ids))
+
     def of(self, word: str) -> array:
         row = self.rows[word]
         return self.ids[self.starts[row]:self.starts[row] + self.sizes[row]]

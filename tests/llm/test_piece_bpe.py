@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotlens.llm.piece_bpe import PieceEncoder, encode_texts
+from lotlens.llm.piece_bpe import SHORT_WORD, PieceEncoder, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,9 @@ def test_every_row_is_encoded_and_read_back(spark, model, encoder):
         ids = encoder.library.encode(text or "", add_eos=True)
         assert got[i] == (ids, encoder.library.decode(ids))
     assert encode_texts(docs.limit(0), model).collect() == []
+
+
+@settings(max_examples=300, deadline=None)
+@given(word=st.text(st.sampled_from("▁aeinrstol,é漢"), min_size=1, max_size=SHORT_WORD))
+def test_short_words_merge_as_long_ones_do(encoder, word):
+    assert encoder._merge_short(word) == encoder._merge_long(word)
