@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators import entity as E
 from lotlens.operators import series
@@ -81,3 +82,15 @@ def test_windows_use_the_blocks_that_rows_lie_in(spark, lots, capsys):
         return _plan(means, capsys).count("Exchange hashpartitioning")
 
     assert shuffles(snaps) < shuffles(snaps.drop(series.BLOCK))
+
+
+def test_late_lots_read_only_earlier_ones_besides_themselves(spark, lots):
+    """Lots picked by date hold each other's prices, so only sales from before them are added."""
+    master = spark.createDataFrame(lots, SCHEMA)
+    late = F.col("date") >= dt.datetime(2023, 3, 1)
+    rows = E.with_rating_code(master.where(late))
+    lookup = E.price_lookup(master, "GC", NAMES, probes=rows, held=late)
+    assert {r["date"] >= dt.datetime(2023, 3, 1) for r in lookup.added[1].select("date").collect()} == {False}
+    for r in series.look_up(rows, [lookup]).collect():
+        for name in NAMES:
+            assert r[name.lower()] == pytest.approx(_expected(lots, lots[r.catalog_item_id], name), abs=1e-9), (r, name)
