@@ -8,8 +8,11 @@ packs its own documents in bounded batches, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -36,29 +39,66 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        # The model reads each byte of a text as a character.
+        split = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {c: split.pre_tokenize_str(chr(c))[0][0] for c in range(128, 256)}
+        # Other tokenizers may tell cases apart or split letters; they get whole words.
+        self.latin = _LATIN.fullmatch
+        if any(self._merged(w.lower()) != self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("Letters", "ÀÉÎÕÜ", "straße")):
+            self.latin = re.compile("(?!)").fullmatch
         self.known = WordIds()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; letters and the full stop or comma after them are encoded apart, as in a text."""
-        ends = {w: core for w in words if (core := w.rstrip(".,")) != w and _all_letters(core)}
-        new = [w for w in {*ends.values(), *(w[len(core):] for w, core in ends.items()), *(w for w in words if w not in ends)}
-               if w not in self.known.rows]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-            self.known.add(word, encoded.ids)
-        for word, core in ends.items():
-            self.known.add(word, self.known.of(core) + self.known.of(word[len(core):]))
+    def _learn(self) -> None:
+        """Encode words seen for the first time.
+
+        Letters and the punctuation after them are encoded apart, as in a text, and Latin letters in lower
+        case, which is how the tokenizer reads them.  So most new words are made of known ones.
+        """
+        known, new = self.known, self.known.unset()
+        whole, made, parts = [], [], []
+        for row, word in enumerate(new, len(known.starts)):
+            core = word.rstrip(_ENDS)
+            letters = core.lower() if self.latin(core) else core if core != word and _all_letters(core) else word
+            if letters == word:
+                whole.append(row)
+            else:
+                made.append(row)
+                parts += known.rows[letters], known.rows[word[len(core):]]
+        first, seen = len(known.starts), len(new)
+        new = known.unset()  # with parts that were not known either
+        whole += range(first + seen, first + len(new))
+        ids = self._encode([new[row - first] for row in whole])
+        known.put(np.array(whole, np.int64), np.fromiter(map(len, ids), np.int64, len(ids)), array("I", chain.from_iterable(ids)))
+        if made:
+            sizes = np.frombuffer(known.sizes, np.int64)[parts].reshape(-1, 2).sum(axis=1)
+            known.put(np.array(made), sizes, known.at(np.array(parts)))
+
+    def _merged(self, word: str) -> list[int]:
+        """Ids of Latin letters in lower case, which are one word to the tokenizer and so can go straight to its model."""
+        return [t.id for t in self.merge(word if word.isascii() else word.translate(self.as_bytes))]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        ids = [self._merged(w) if self.latin(w) else None for w in words]
+        others = [w for w, known in zip(words, ids) if known is None]
+        found = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
+        return [next(found).ids if known is None else known for known in ids]
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        rows = self.known.rows
-        new = [w for w in set(words) if w not in rows]
-        if len(rows) + len(new) > CACHED_WORDS:
+        if len(self.known.rows) > CACHED_WORDS:
             self.known.clear()
-            new = list(set(words))
-        self._learn(new)
-        return self.known.joined(words)
+        rows = self.known.rows_of(text.replace("\n", " ").split(" "))
+        if len(self.known.rows) > len(self.known.starts):
+            self._learn()
+        return self.known.at(rows)
+
+
+# Letters that have one lower-case form and never join with the next character.
+_LATIN = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+_ENDS = ".,;:!?*#$%&"  # punctuation that is in no special token
 
 
 def _all_letters(word: str) -> bool:

@@ -172,6 +172,17 @@ def test_words_with_marks_are_tokenized_as_in_a_whole_text(text):
     assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_made_of_known_parts_are_not_encoded_again():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no tokenizers")
+    tokenizer, text = packing.WordTokenizer(path), "Thé THÉ. leaf! Leaf,"
+    expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode("thé leaf  . ! ,")
+    tokenizer.tokenizer = tokenizer.merge = None
+    assert tokenizer.encode(text).tolist() == expected
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
