@@ -60,3 +60,14 @@ def test_features_at_cutoff_shuffle_sales_and_then_only_the_last_ones(spark):
     assert _plan(out).count("Exchange") == 2
     # Price steps are 10, 2 (2.5 to even) and 8 (7.5 to even); the last snapshot has a weight but no price.
     assert [tuple(r) for r in out.collect()] == [("g", "c", 16.25, 20.0 / 3, None, 3.0, None)]
+
+
+def test_splitting_purchases_keeps_lots_in_the_order_of_their_join(spark):
+    rows = [(1, 5.0, 71, 2.0), (1, 5.0, 72, 3.0), (2, None, 71, 4.0), (3, 6.0, None, None)]
+    lots = (spark.createDataFrame(rows, "catalog_item_id long, own_quantity double, competitor_id long, competitor_quantity double")
+            .repartition("catalog_item_id").sortWithinPartitions("catalog_item_id"))
+    out = M.segment_purchases(lots)
+    plan = _plan(out)
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    found = sorted((r["catalog_item_id"], r["purchase_flag"], r["split_flag"], r["quantity"]) for r in out.collect())
+    assert found == [(1, "C", "Y", 2.0), (1, "C", "Y", 3.0), (1, "T", "Y", 5.0), (2, "C", "N", 4.0), (3, "T", "N", 6.0)]
