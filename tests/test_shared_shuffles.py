@@ -71,3 +71,9 @@ def test_splitting_purchases_keeps_lots_in_the_order_of_their_join(spark):
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
     found = sorted((r["catalog_item_id"], r["purchase_flag"], r["split_flag"], r["quantity"]) for r in out.collect())
     assert found == [(1, "C", "Y", 2.0), (1, "C", "Y", 3.0), (1, "T", "Y", 5.0), (2, "C", "N", 4.0), (3, "T", "N", 6.0)]
+
+
+def test_prices_before_a_block_are_averaged_before_rows_are_expanded(spark):
+    sales = spark.createDataFrame([("g", "c", "+", dt.datetime(2023, 1, 1), "T", "Auction", 10.0, 2.0, 1.0)], SALES)
+    plan = _plan(E.price_lookup(sales, "GC").added[0])
+    assert plan.rindex("HashAggregate") > plan.rindex("Generate")  # the leaves of a plan come last
